@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import math
 import os
@@ -47,8 +48,10 @@ def _norm(v):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "asDict"):
         return tuple(sorted((k, _norm(x)) for k, x in v.asDict().items()))
-    if isinstance(v, pd.Timestamp):
-        return v.tz_localize(None) if v.tzinfo else v
+    if isinstance(v, (pd.Timestamp, dt.datetime)):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return pd.Timestamp(v)
     return v
 
 
