@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
+QUANTILE_GRID = 1024
 
 
 def dense_ids(
@@ -32,16 +33,21 @@ def dense_ids(
     ``order_col`` must be unique and non-null. The result does not depend on how
     ``df`` is partitioned.
     """
-    n = df.select(order_col).count()
-    buckets = max(1, math.ceil(n / max(1, rows_per_bucket)))
+    # One pass gives the row count and a fine grid of quantiles; the buckets'
+    # boundaries are picked from the grid and become literals.
+    stats = df.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx(order_col, [i / QUANTILE_GRID for i in range(1, QUANTILE_GRID)], 20_000).alias(
+            "grid"
+        ),
+    ).first()
+    n = stats["n"]
+    buckets = min(QUANTILE_GRID, max(1, math.ceil(n / max(1, rows_per_bucket))))
     if buckets == 1:
         bucketed = df.withColumn("_bucket", F.lit(0))
     else:
-        quantiles = [i / buckets for i in range(1, buckets)]
-        bounds = df.agg(
-            F.percentile_approx(order_col, quantiles, 10 * buckets + 10_000).alias("b")
-        ).first()["b"]
-        bounds = sorted(set(bounds))
+        grid = stats["grid"]
+        bounds = sorted({grid[(i * QUANTILE_GRID) // buckets - 1] for i in range(1, buckets)})
         bound_array = F.array(*[F.lit(b) for b in bounds])
         bucketed = df.withColumn(
             "_bucket",

@@ -224,6 +224,60 @@ def merge_ranks(
     )
 
 
+def symmetric_top_k(
+    vectors: DataFrame, k: int, id_col: str, block_rows: int = DEFAULT_BLOCK_ROWS
+) -> DataFrame:
+    """Cosine top-k of a set of vectors against itself, the row itself left out.
+
+    Cosine is symmetric, so only block pairs (lo, hi) with lo <= hi are scored
+    and each product matrix serves both directions: the rows of block lo against
+    block hi and the rows of block hi against block lo. Every vector is sent to
+    as many groups as there are blocks, half of the general operator's traffic
+    and compute. Returns ``id_col, rank, rid, score``.
+    """
+    n = vectors.count()
+    blocks = max(1, math.ceil(n / block_rows))
+    v = vectors.select(
+        F.col(id_col).cast("bigint").alias("vid"), F.col("features").cast("array<double>").alias("vf")
+    ).withColumn("b", _block_of(F.col("vid"), blocks))
+    other = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("o")
+    rows = v.select("vid", "vf", "b", other).select(
+        "vid",
+        "vf",
+        F.least("b", "o").alias("lo"),
+        F.greatest("b", "o").alias("hi"),
+        (F.col("b") == F.least("b", "o")).alias("in_lo"),
+    )
+
+    def score_pair(pdf: pd.DataFrame) -> pd.DataFrame:
+        lo = pdf[pdf["in_lo"]]
+        hi = pdf[~pdf["in_lo"]] if pdf["lo"].iloc[0] != pdf["hi"].iloc[0] else lo
+        parts = []
+        lo_ids = lo["vid"].to_numpy(dtype="int64")
+        lo_m = np.stack(lo["vf"].to_numpy()).astype("float64")
+        if hi is lo:
+            parts.append(_top_k_block(lo_ids, lo_m, lo_ids, lo_m, k, True, True, None))
+        elif not hi.empty:
+            hi_ids = hi["vid"].to_numpy(dtype="int64")
+            hi_m = np.stack(hi["vf"].to_numpy()).astype("float64")
+            parts.append(_top_k_block(lo_ids, lo_m, hi_ids, hi_m, k, True, True, None))
+            parts.append(_top_k_block(hi_ids, hi_m, lo_ids, lo_m, k, True, True, None))
+        if not parts:
+            return pd.DataFrame({"lid": [], "rid": [], "score": []}).astype(
+                {"lid": "int64", "rid": "int64", "score": "float64"}
+            )
+        return pd.DataFrame(
+            {
+                "lid": np.concatenate([p[0] for p in parts]),
+                "rid": np.concatenate([p[1] for p in parts]),
+                "score": np.concatenate([p[2] for p in parts]),
+            }
+        )
+
+    candidates = rows.groupBy("lo", "hi").applyInPandas(score_pair, CANDIDATE_SCHEMA)
+    return merge_ranks(candidates, k, id_col, "rid")
+
+
 def nonzero_items(item_factors: DataFrame) -> DataFrame:
     """Item rows whose vector is not all zero: the only anchors and neighbours."""
     return item_factors.where(is_nonzero_vector(F.col("features")))
@@ -237,15 +291,8 @@ def related_items(item_factors: DataFrame, k: int = 10, block_rows: int = DEFAUL
     an identical re-listing of the same SKU is a candidate.
     """
     items = nonzero_items(item_factors).select("product_int_id", "features")
-    return blocked_top_k(
-        items,
-        items.withColumnRenamed("product_int_id", "related_product_int_id"),
-        k,
-        "product_int_id",
-        "related_product_int_id",
-        measure="cosine",
-        exclude_same_id=True,
-        block_rows=block_rows,
+    return symmetric_top_k(items, k, "product_int_id", block_rows).withColumnRenamed(
+        "rid", "related_product_int_id"
     )
 
 

@@ -113,3 +113,16 @@ def test_clustered_search_keeps_exact_scores_and_high_recall(spark):
     rows = clustered_top_k(clients, items, 5, "client_int_id", "product_int_id", measure="dot", block_rows=50)
     counts = {r.client_int_id: r["count"] for r in rows.groupBy("client_int_id").count().collect()}
     assert counts == {i: 5 for i in range(100)}
+
+
+def test_symmetric_blocks_equal_brute_force(spark):
+    rng = np.random.default_rng(5)
+    base = rng.integers(-2, 3, size=(9, 3)).astype(float)
+    vecs = {i: base[i % 9] * (1 + (i % 4)) for i in range(250)}
+    vecs = {i: v for i, v in vecs.items() if np.any(v)}
+    items = _items(spark, vecs.items())
+    got = {}
+    for r in sim.symmetric_top_k(items, 6, "product_int_id", block_rows=30).collect():
+        got.setdefault(r.product_int_id, []).append((r.rid, round(r.score, 9)))
+    want = _brute(vecs, vecs, 6, True, True)
+    assert got == {k: [(ri, round(s, 9)) for ri, s in v] for k, v in want.items()}
