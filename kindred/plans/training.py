@@ -100,14 +100,16 @@ def _winner(scored: DataFrame) -> dict:
 
 
 def _refit(inputs: SearchInputs, winner: dict) -> DataFrame:
-    return tr.fit_als(
-        inputs.cells,
+    """Fit the winner on ``inputs.cells`` (positive cells), reusing a stored fit
+    of the same cells, settings and seed when one exists."""
+    settings = tr.Settings(
         int(winner["factors"]),
         int(winner["iterations"]),
         float(winner["regularization"]),
         float(winner["alpha"]),
-        FIT_SEED,
     )
+    spark = inputs.cells.sparkSession
+    return tr.cached_fit(inputs.cells, settings, FIT_SEED, stable_path(spark, "fit_cache"))
 
 
 def refit_best_model(
