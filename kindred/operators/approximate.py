@@ -39,8 +39,12 @@ from kindred.operators.similarity import (
 )
 
 
+def _norm(features: Column) -> Column:
+    return F.sqrt(F.aggregate(F.transform(features, lambda x: x * x), F.lit(0.0), lambda a, v: a + v))
+
+
 def _unit(features: Column) -> Column:
-    norm = F.sqrt(F.aggregate(F.transform(features, lambda x: x * x), F.lit(0.0), lambda a, v: a + v))
+    norm = _norm(features)
     return F.transform(features, lambda x: x / norm)
 
 
@@ -48,6 +52,63 @@ def _chunk(id_col: Column, chunks: Column) -> Column:
     return F.pmod(F.xxhash64(id_col), F.greatest(chunks, F.lit(1))).cast("int")
 
 
+TUNING_QUERIES = 256
+
+
+def _probe_order(q: np.ndarray, centres: np.ndarray, pad: int) -> np.ndarray:
+    """Lists ordered by how well their centre scores against each query."""
+    q = q / np.maximum(np.linalg.norm(q, axis=1, keepdims=True), 1e-300)
+    if pad:
+        q = np.hstack([q, np.zeros((q.shape[0], pad))])
+    return np.argsort(-(q @ centres.T), axis=1, kind="stable")
+
+
+def _tune_probes(
+    lv, right, assigned, centres, pad, k, left_id, right_id, measure, exclude_same_id,
+    exclude_pairs, target_recall, block_rows,
+) -> int:
+    """Smallest number of probed lists that gives ``target_recall`` on a sample.
+
+    The sample (a hash of the query id picks about ``TUNING_QUERIES`` queries) is
+    scored exactly; each true neighbour's list is then located in its query's
+    probe order, so the recall of every probe count is known at once. Only the
+    sample's vectors and lists (bounded) reach the driver.
+    """
+    n_left = lv.count()
+    if n_left == 0:
+        return 1
+    modulus = max(1, n_left // TUNING_QUERIES)
+    sample = lv.where(F.pmod(F.xxhash64("lid"), F.lit(modulus)) == 0)
+    sample_left = sample.select(F.col("lid").alias(left_id), F.col("lf").alias("features"))
+    truth = blocked_top_k(
+        sample_left, right, k, left_id, right_id, measure, exclude_same_id,
+        None if exclude_pairs is None else exclude_pairs.join(sample_left.select(left_id), left_id, "left_semi"),
+        block_rows,
+    )
+    located = (
+        truth.select(F.col(left_id).alias("lid"), F.col(right_id).alias("rid"))
+        .join(assigned.select("rid", "list"), "rid")
+        .collect()
+    )
+    vectors = {r["lid"]: r["lf"] for r in sample.collect()}
+    if not located or not vectors:
+        return 1
+    ids = sorted(vectors)
+    order = _probe_order(np.asarray([vectors[i] for i in ids], dtype="float64"), centres, pad)
+    position = {}
+    for row_idx, lid in enumerate(ids):
+        position[lid] = np.empty(centres.shape[0], dtype="int64")
+        position[lid][order[row_idx]] = np.arange(centres.shape[0])
+    needed: dict[int, list[int]] = {}
+    for r in located:
+        needed.setdefault(r["lid"], []).append(int(position[r["lid"]][r["list"]]) + 1)
+    for probes in range(1, centres.shape[0] + 1):
+        recall = np.mean([np.mean(np.asarray(v) <= probes) for v in needed.values()])
+        if recall >= target_recall:
+            return probes
+    return centres.shape[0]
+
+
 def clustered_top_k(
     left: DataFrame,
     right: DataFrame,
@@ -61,8 +122,14 @@ def clustered_top_k(
     n_probe: int | None = None,
     block_rows: int = DEFAULT_BLOCK_ROWS,
     seed: int = 42,
+    target_recall: float = 0.95,
 ) -> DataFrame:
-    """Approximate ``blocked_top_k``: same inputs and output columns."""
+    """Approximate ``blocked_top_k``: same inputs and output columns.
+
+    Unless ``n_probe`` is given, the number of probed lists is tuned so that a
+    sample of about ``TUNING_QUERIES`` queries reaches ``target_recall`` against
+    their exact lists.
+    """
     cosine = measure == "cosine"
     rv = right.select(
         F.col(right_id).cast("bigint").alias("rid"), F.col("features").cast("array<double>").alias("rf")
@@ -74,30 +141,50 @@ def clustered_top_k(
     if n_right == 0:
         return blocked_top_k(left, right, k, left_id, right_id, measure, exclude_same_id, exclude_pairs)
     n_lists = n_lists or max(1, int(round(math.sqrt(n_right))))
-    n_probe = min(n_lists, n_probe or max(1, math.ceil(n_lists / 4)))
 
-    space = rv.select("rid", "rf", (_unit(F.col("rf")) if cosine else F.col("rf")).alias("v"))
+    if cosine:
+        space = rv.select("rid", "rf", _unit(F.col("rf")).alias("v"))
+        max_norm = 1.0
+    else:
+        # Maximum inner product search becomes a cosine search by appending
+        # sqrt(M^2 - |x|^2) to every candidate scaled by the largest norm M (and
+        # 0 to every query): all candidates then have unit length.
+        max_norm = rv.agg(F.max(_norm(F.col("rf"))).alias("m")).first()["m"] or 1.0
+        space = rv.select(
+            "rid",
+            "rf",
+            F.concat(
+                F.transform("rf", lambda x: x / F.lit(max_norm)),
+                F.array(
+                    F.sqrt(
+                        F.greatest(F.lit(0.0), F.lit(1.0) - F.pow(_norm(F.col("rf")) / F.lit(max_norm), 2))
+                    )
+                ),
+            ).alias("v"),
+        )
     model = KMeans(k=n_lists, seed=seed, maxIter=20, featuresCol="vec", predictionCol="list").fit(
         space.select(array_to_vector("v").alias("vec"))
     )
     centres = np.asarray(model.clusterCenters(), dtype="float64")
-    if cosine:
-        norms = np.linalg.norm(centres, axis=1, keepdims=True)
-        centres = centres / np.where(norms == 0, 1.0, norms)
-    probes = min(n_probe, centres.shape[0])
+    norms = np.linalg.norm(centres, axis=1, keepdims=True)
+    centres = centres / np.where(norms == 0, 1.0, norms)
+    pad = 0 if cosine else 1
+    assigned = model.transform(space.select("rid", "rf", array_to_vector("v").alias("vec"))).select(
+        "rid", "rf", F.col("list").cast("int").alias("list")
+    )
+    if n_probe is None:
+        n_probe = _tune_probes(
+            lv, right, assigned, centres, pad, k, left_id, right_id, measure, exclude_same_id,
+            exclude_pairs, target_recall, block_rows,
+        )
+    probes = max(1, min(n_probe, centres.shape[0]))
 
     @F.pandas_udf(T.ArrayType(T.IntegerType()))
     def nearest_lists(vectors: pd.Series) -> pd.Series:
         q = np.stack(vectors.to_numpy()).astype("float64")
-        if cosine:
-            q = q / np.linalg.norm(q, axis=1, keepdims=True)
-        scores = q @ centres.T
-        best = np.argsort(-scores, axis=1, kind="stable")[:, :probes]
+        best = _probe_order(q, centres, pad)[:, :probes]
         return pd.Series(list(best.astype("int32")))
 
-    assigned = model.transform(space.select("rid", "rf", array_to_vector("v").alias("vec"))).select(
-        "rid", "rf", F.col("list").cast("int").alias("list")
-    )
     list_sizes = assigned.groupBy("list").agg(F.count(F.lit(1)).alias("n_r"))
     probing = lv.select("lid", "lf", F.explode(nearest_lists(F.col("lf"))).alias("list"))
     probe_sizes = probing.groupBy("list").agg(F.count(F.lit(1)).alias("n_l"))

@@ -6,6 +6,7 @@ import os
 import uuid
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kindred.operators import interactions as inter
 from kindred.operators.publishing import lookup_related
@@ -16,7 +17,7 @@ from kindred.streaming import interaction_counts, landing, related_lookup
 def _source(spark, df, folder, parts):
     df.withColumn("part", F.pmod(F.col("seq"), F.lit(parts))).write.partitionBy("part").parquet(folder)
     return (
-        spark.readStream.schema(df.schema.add("part", "int"))
+        spark.readStream.schema(T.StructType(df.schema.fields + [T.StructField("part", T.IntegerType())]))
         .option("maxFilesPerTrigger", 2)
         .option("basePath", folder)
         .parquet(folder)
