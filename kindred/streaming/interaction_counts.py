@@ -5,8 +5,13 @@ the rest by SKU) in a stream-static join, then one stateful aggregation keeps
 the four counts per (clientId, sku). No watermark bounds the state: rows that
 arrive days after their event minute still count, and nothing is dropped for
 lateness. The state lives in the checkpoint, so a restart neither loses nor
-double counts rows; every micro-batch rewrites the result table with the full,
-current counts (complete output mode), which makes a replayed batch harmless.
+double counts rows.
+
+Output runs in update mode: each micro-batch emits only the pairs whose counts
+changed, with their new totals, and appends them to a change log partitioned by
+batch id. A replayed batch overwrites its own partition, so the log holds each
+batch once. ``current_ratings`` reads the latest row per pair; the cost of a
+micro-batch grows with the pairs it touches, not with the whole table.
 """
 
 from __future__ import annotations
@@ -61,17 +66,35 @@ def maintain_ratings(
     checkpoint_path: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the rating query; every micro-batch writes the full current table."""
+    """Start the rating query; each micro-batch appends the changed pairs to the
+    change log at ``table_path``."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_path)
+        (
+            batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(table_path)
+        )
 
     writer = (
         rating_counts(stream, catalog)
-        .writeStream.outputMode("complete")
+        .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_path)
         .foreachBatch(publish)
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+def current_ratings(spark, table_path: str) -> DataFrame:
+    """The latest counts and rating of every pair in the change log."""
+    log = spark.read.parquet(table_path)
+    latest = log.groupBy("clientId", "sku").agg(
+        F.max_by(
+            F.struct(*[F.col(c) for c in (*TRACKED_EVENT_TYPES, "rating")]), F.col("batch_id")
+        ).alias("r")
+    )
+    return latest.select("clientId", "sku", *[F.col(f"r.{c}").alias(c) for c in (*TRACKED_EVENT_TYPES, "rating")])

@@ -43,7 +43,8 @@ def test_streamed_ratings_equal_batch_ratings(spark, sf0001, scratch_dir):
     stream = _source(spark, journey, f"{base}/src", 5)
     interaction_counts.maintain_ratings(stream, catalog, f"{base}/out", f"{base}/ckpt").awaitTermination()
     interaction_counts.maintain_ratings(stream, catalog, f"{base}/out", f"{base}/ckpt").awaitTermination()
-    got = spark.read.parquet(f"{base}/out")
+    assert spark.read.parquet(f"{base}/out").select("batch_id").distinct().count() > 1
+    got = interaction_counts.current_ratings(spark, f"{base}/out")
     want = inter.rated_pairs(journey, catalog)
     assert sorted(got.collect()) == sorted(want.select(*got.columns).collect())
 
