@@ -44,7 +44,11 @@ def dense_ids(
     n = stats["n"]
     buckets = min(QUANTILE_GRID, max(1, math.ceil(n / max(1, rows_per_bucket))))
     if buckets == 1:
-        bucketed = df.withColumn("_bucket", F.lit(0))
+        # At most rows_per_bucket rows: one ordered window is cheaper than
+        # bucket offsets.
+        return df.withColumn(
+            id_col, (F.row_number().over(Window.orderBy(order_col)) - 1).cast("int")
+        )
     else:
         grid = stats["grid"]
         bounds = sorted({grid[(i * QUANTILE_GRID) // buckets - 1] for i in range(1, buckets)})

@@ -96,11 +96,17 @@ class CountsTable:
 
 def _day_range(days: list[dt.date]) -> F.Column:
     """Rows received on one of ``days``, as ranges on the raw timestamp so the
-    filter reaches the Parquet scan."""
+    filter reaches the Parquet scan; consecutive days form one range."""
+    runs: list[list[dt.date]] = []
+    for day in sorted(days):
+        if runs and (day - runs[-1][1]).days == 1:
+            runs[-1][1] = day
+        else:
+            runs.append([day, day])
     cond = None
-    for day in days:
-        start = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
-        end = start + dt.timedelta(days=1)
+    for first, last in runs:
+        start = dt.datetime(first.year, first.month, first.day, tzinfo=dt.timezone.utc)
+        end = dt.datetime(last.year, last.month, last.day, tzinfo=dt.timezone.utc) + dt.timedelta(days=1)
         part = (F.col("received_at") >= F.lit(start)) & (F.col("received_at") < F.lit(end))
         cond = part if cond is None else (cond | part)
     return cond

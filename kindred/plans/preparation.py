@@ -151,23 +151,22 @@ class PreparedRun:
 def prepare_run(
     journey: DataFrame, catalog: DataFrame, rules: str = "coded", out_dir: str | None = None
 ) -> PreparedRun:
-    """Rate, number and assemble, checkpointing the id tables and the cells so
-    that every later step (search trials, refit, scoring) reads the same rows.
+    """Rate, number and assemble, storing each table once so that every later
+    step (search trials, refit, scoring) reads the same rows.
 
-    When ``out_dir`` is given, the catalog with ids, the client id table and the
-    actions table are also written there as Parquet tables.
+    The catalog with ids, the client id table, the rated pairs and the actions
+    table are written as Parquet tables under ``out_dir`` (a fresh folder under
+    the shared checkpoint folder when not given).
     """
-    catalog_with_ids = materialize(ids.catalog_ids(catalog))
-    clients = materialize(ids.client_ids(journey))
-    rated = materialize(inter.rated_pairs(journey, catalog, rules))
-    actions = act.attach_clients(act.attach_products(rated, catalog_with_ids), clients)
-    if out_dir is not None:
-        catalog_store.write_catalog_with_ids(catalog_with_ids, f"{out_dir}/catalog_with_ids")
-        clients.write.mode("overwrite").parquet(f"{out_dir}/client_ids")
-        actions.write.mode("overwrite").parquet(f"{out_dir}/actions")
-        actions = actions.sparkSession.read.parquet(f"{out_dir}/actions")
-    else:
-        actions = materialize(actions)
+    base = out_dir or scratch_path(journey.sparkSession, "prepared")
+    catalog_with_ids = materialize(
+        ids.catalog_ids(catalog).select(*catalog_store.COLUMNS), f"{base}/catalog_with_ids"
+    )
+    clients = materialize(ids.client_ids(journey), f"{base}/client_ids")
+    rated = materialize(inter.rated_pairs(journey, catalog, rules), f"{base}/rated_pairs")
+    actions = materialize(
+        act.attach_clients(act.attach_products(rated, catalog_with_ids), clients), f"{base}/actions"
+    )
     cells = act.interaction_matrix(actions)
     return PreparedRun(catalog_with_ids, clients, rated, actions, cells)
 

@@ -37,14 +37,17 @@ def stable_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/kindred/{label}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df`` with a reliable checkpoint in the shared folder.
-
-    Used where a later step must see exactly the same rows as an earlier one
-    (for example ids that were numbered once) and recomputation after a lost
-    executor must not change them.
+def materialize(df: DataFrame, path: str | None = None) -> DataFrame:
+    """Cut the lineage of ``df`` by writing it as a Parquet table in the shared
+    folder (``path``, or a fresh folder under the checkpoint folder) and reading
+    it back.
+
+    Used where later steps must see exactly the rows that were computed once (ids
+    numbered once, cells every search trial reads) and where recomputation after
+    a lost executor must not repeat the upstream work. The write runs the plan
+    once; the read-back carries exact size statistics for the next joins.
     """
-    checkpoint_root(df.sparkSession)
-    if df.sparkSession.sparkContext.getCheckpointDir() is None:
-        df.sparkSession.sparkContext.setCheckpointDir(checkpoint_root(df.sparkSession))
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = path or scratch_path(spark, "table")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
