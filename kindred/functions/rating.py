@@ -1,11 +1,11 @@
 """The two rating rule sets that turn four event counts into a 0..5 rating.
 
-``coded`` is the ladder the original job executes: its assignments ran in an
-order where later ones overwrite earlier ones and one condition tests for exactly
-two purchases, so a cart add outranks a purchase and a lone removal rates 0.
-``documented`` is the ladder its comments describe (purchase on top). Both are a
-single CASE expression over V (page views), A (cart adds), R (cart removals) and
-P (purchases); the first branch that holds wins.
+``coded`` is the ladder production ratings have been computed with: a cart add
+outranks a purchase, a removal together with exactly two purchases counts like
+a cart add, and a lone removal rates 0. ``documented`` is the intended ladder
+with the purchase on top. Both are a single CASE expression over V (page views),
+A (cart adds), R (cart removals) and P (purchases); the first branch that holds
+wins.
 """
 
 from __future__ import annotations
