@@ -101,12 +101,19 @@ def lookup_related(requests: DataFrame, nested: DataFrame) -> DataFrame:
     """
     asked = unique_requests(requests).select("request_id", request_sku(F.col("body")).alias("sku"))
     lists = nested.select(F.col("sku").alias("list_sku"), "related")
-    return asked.join(lists, asked["sku"] == lists["list_sku"], "left").select(
+    # Requests without a usable SKU skip the join instead of crowding its
+    # null-key partition.
+    unusable = asked.where(F.col("sku").isNull()).select(
+        "request_id", "sku", F.lit(False).alias("found"), F.lit(None).cast(lists.schema["related"].dataType).alias("related")
+    )
+    usable = asked.where(F.col("sku").isNotNull())
+    answered = usable.join(lists, usable["sku"] == lists["list_sku"], "left").select(
         "request_id",
         "sku",
         F.col("list_sku").isNotNull().alias("found"),
         "related",
     )
+    return answered.unionByName(unusable)
 
 
 def skus_without_related(catalog: DataFrame, item_factors: DataFrame, nested: DataFrame) -> DataFrame:

@@ -70,26 +70,33 @@ def journey_quarantine(journey: DataFrame, catalog: DataFrame) -> DataFrame:
     ``event_type`` (not one of the four tracked types), ``no_client``,
     ``no_match`` (no catalog line with a SKU matches it) or ``no_time``.
 
-    Returns every journey column plus ``reason``.
+    Returns every journey column plus ``reason``. Only rows that could match
+    (tracked type, a visitor and a key) go through the join with the catalog
+    keys; the rest get their reason directly, so rows without a key never pile
+    up in the join's null-key partition.
     """
+    tracked = F.coalesce(F.col("eventType").isin(*TRACKED_EVENT_TYPES), F.lit(False))
+    candidate = tracked & F.col("clientId").isNotNull() & F.col("eventData").isNotNull()
+    direct = journey.where(~candidate).withColumn(
+        "reason",
+        F.when(~tracked, F.lit("event_type"))
+        .when(F.col("clientId").isNull(), F.lit("no_client"))
+        .otherwise(F.lit("no_match")),
+    )
     keys = _matchable_keys(catalog)
-    rows = journey.withColumn("key_kind", _key_kind())
+    rows = journey.where(candidate).withColumn("key_kind", _key_kind())
     joined = rows.join(
         keys,
         (rows["key_kind"] == keys["key_kind"]) & (rows["eventData"] == keys["key"]),
         "left",
     ).drop(keys["key_kind"]).drop("key")
-    reason = (
-        F.when(~F.coalesce(F.col("eventType").isin(*TRACKED_EVENT_TYPES), F.lit(False)), F.lit("event_type"))
-        .when(F.col("clientId").isNull(), F.lit("no_client"))
-        .when(F.col("matches").isNull(), F.lit("no_match"))
-        .when(F.col("dateHourMinute").isNull(), F.lit("no_time"))
-    )
-    return (
-        joined.withColumn("reason", reason)
-        .where(F.col("reason").isNotNull())
-        .drop("key_kind", "matches")
-    )
+    matched = joined.withColumn(
+        "reason",
+        F.when(F.col("matches").isNull(), F.lit("no_match")).when(
+            F.col("dateHourMinute").isNull(), F.lit("no_time")
+        ),
+    ).drop("key_kind", "matches")
+    return direct.unionByName(matched).where(F.col("reason").isNotNull())
 
 
 def event_type_profile(journey: DataFrame, catalog: DataFrame) -> DataFrame:
