@@ -134,3 +134,40 @@ def skus_without_related(catalog: DataFrame, item_factors: DataFrame, nested: Da
         ),
         "lines",
     )
+
+
+def related_coverage_by_category(
+    catalog: DataFrame, nested: DataFrame, requests: DataFrame
+) -> DataFrame:
+    """How far the published lists reach, per catalog category.
+
+    Each non-null SKU is placed in the category of its latest catalog line (null
+    is one category). Per category: ``skus``, ``skus_with_list`` (keys of the
+    published lists), ``coverage`` (their share), ``requests`` (distinct logged
+    requests asking for one of its SKUs) and ``requests_found`` (those answered
+    with a list).
+    """
+    latest = (
+        catalog.where(F.col("sku").isNotNull())
+        .groupBy("sku")
+        .agg(F.max_by("category", "seq").alias("category"))
+    )
+    listed = nested.select("sku", F.lit(True).alias("has_list"))
+    skus = latest.join(listed, "sku", "left")
+    asked = (
+        unique_requests(requests)
+        .select(request_sku(F.col("body")).alias("sku"))
+        .where(F.col("sku").isNotNull())
+        .groupBy("sku")
+        .agg(F.count(F.lit(1)).alias("asked"))
+    )
+    per_sku = skus.join(asked, "sku", "left")
+    return per_sku.groupBy("category").agg(
+        F.count(F.lit(1)).cast("bigint").alias("skus"),
+        F.count("has_list").cast("bigint").alias("skus_with_list"),
+        (F.count("has_list") / F.count(F.lit(1))).cast("double").alias("coverage"),
+        F.coalesce(F.sum("asked"), F.lit(0)).cast("bigint").alias("requests"),
+        F.coalesce(F.sum(F.when(F.col("has_list"), F.col("asked"))), F.lit(0)).cast("bigint").alias(
+            "requests_found"
+        ),
+    )

@@ -22,7 +22,7 @@ from kindred.operators import similarity as sim
 from kindred.operators import approximate
 from kindred.sources import catalog_store, model_store, related_json, snapshots
 from kindred.sources.tables import Tables
-from kindred.workspace import scratch_path
+from kindred.workspace import materialize, scratch_path
 
 RELATED_K = 10
 RECOMMEND_K = 5
@@ -93,7 +93,7 @@ def score_related_from_saved_model(
     enriched rows."""
     document_path = document_path or scratch_path(spark, "related_json")
     t = Tables(spark, tables_dir)
-    enriched = _enriched(t).persist()
+    enriched = materialize(_enriched(t), scratch_path(spark, "related_rows"))
     related_json.write_related_json(pub.nest_related(enriched), document_path)
     return enriched
 
@@ -135,11 +135,6 @@ def _split(t: Tables, seed: str = "42") -> DataFrame:
     return act.split_interactions(inter.rated_pairs(t.journey(), t.catalog(), "coded"), seed)
 
 
-def _recommendations(t: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
-    split = _split(t)
-    return ev.evaluate_factors(t.client_factors(), t.item_factors(), split, RECOMMEND_K)
-
-
 def recommend_unseen(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top five unseen products per visitor of the saved model."""
     t = Tables(spark, tables_dir)
@@ -159,12 +154,8 @@ def approx_recommend_unseen(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ap_at_5_per_client(spark: SparkSession, tables_dir: str) -> DataFrame:
     """AP@5 of every visitor with a held-out positive, for the saved model."""
     t = Tables(spark, tables_dir)
-    clients, items = t.client_factors(), t.item_factors()
-    split = _split(t)
-    seen = ev.pairs_to_ids(split.where(F.col("train")), clients, items)
-    relevant = ev.pairs_to_ids(split.where(~F.col("train") & (F.col("rating") > 0)), clients, items)
-    recs = ev.recommend_unseen(clients, items, seen, RECOMMEND_K)
-    return ev.ap_at_k_per_client(recs, relevant, RECOMMEND_K)
+    _, ap, _ = ev.evaluate_factors(t.client_factors(), t.item_factors(), _split(t), RECOMMEND_K)
+    return ap
 
 
 def map_at_k(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -223,3 +214,10 @@ def publish_run_snapshot(
         for artifact in ("catalog", "related_items")
     ]
     return counts[0].unionByName(counts[1])
+
+
+def related_coverage_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per catalog category: SKUs with a published list and logged requests answered."""
+    t = Tables(spark, tables_dir)
+    nested = pub.nest_related(_enriched(t))
+    return pub.related_coverage_by_category(t.catalog(), nested, t.requests())

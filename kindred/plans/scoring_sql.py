@@ -151,3 +151,27 @@ UNION ALL
 SELECT 'recommender_' || strftime(current_date, '%Y-%m-%d') AS run_id, 'related_items' AS artifact,
        count(*)::BIGINT AS row_count FROM ({RELATED_ITEMS_SQL}) r
 """
+
+COVERAGE_BY_CATEGORY_SQL = f"""
+WITH latest AS (SELECT sku, arg_max_null(category, seq) AS category FROM product_catalog
+                WHERE sku IS NOT NULL GROUP BY sku),
+n AS ({NESTED_RELATED_SQL}),
+r AS (SELECT request_id, any_value(body) AS body FROM lookup_requests GROUP BY request_id),
+asked AS (
+    SELECT sku, count(*) AS asked FROM (
+        SELECT CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT'
+                     AND json_type(body, '$.sku') = 'VARCHAR'
+                    THEN json_extract_string(body, '$.sku') END AS sku
+        FROM r) p
+    WHERE sku IS NOT NULL GROUP BY sku),
+per_sku AS (
+    SELECT l.sku, l.category, n.sku IS NOT NULL AS has_list, a.asked
+    FROM latest l LEFT JOIN n ON l.sku = n.sku LEFT JOIN asked a ON l.sku = a.sku)
+SELECT category,
+       count(*)::BIGINT AS skus,
+       count(*) FILTER (WHERE has_list)::BIGINT AS skus_with_list,
+       (count(*) FILTER (WHERE has_list) / count(*))::DOUBLE AS coverage,
+       coalesce(sum(asked), 0)::BIGINT AS requests,
+       coalesce(sum(asked) FILTER (WHERE has_list), 0)::BIGINT AS requests_found
+FROM per_sku GROUP BY category
+"""

@@ -21,6 +21,7 @@ CASES = [
     (scoring.serve_related_lookup, scoring_sql.LOOKUP_ANSWERS_SQL),
     (scoring.lookup_related, scoring_sql.LOOKUP_ANSWERS_SQL),
     (scoring.skus_without_related, scoring_sql.SKUS_WITHOUT_RELATED_SQL),
+    (scoring.related_coverage_by_category, scoring_sql.COVERAGE_BY_CATEGORY_SQL),
     (scoring.recommend_unseen, scoring_sql.UNSEEN_RECOMMENDATIONS_SQL),
     (scoring.ap_at_5_per_client, scoring_sql.AP_AT_5_SQL),
     (scoring.map_at_k, scoring_sql.MAP_AT_5_SQL),
