@@ -10,7 +10,3 @@ def is_nonzero_vector(features: Column) -> Column:
     """True when at least one factor differs from zero (an all-zero vector has no
     direction, so it can be neither an anchor nor a neighbour)."""
     return F.exists(features, lambda x: x != F.lit(0.0))
-
-
-def as_double_array(features: Column) -> Column:
-    return features.cast("array<double>")

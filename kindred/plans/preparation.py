@@ -9,7 +9,6 @@ buckets.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kindred.operators import actions as act
 from kindred.operators import ids
@@ -189,8 +188,3 @@ def write_catalog_with_ids(
     catalog_with_ids = ids.catalog_ids(Tables(spark, tables_dir).catalog())
     catalog_store.write_catalog_with_ids(catalog_with_ids, out_path, fmt)
     return catalog_store.read_catalog_with_ids(spark, out_path, fmt)
-
-
-def active_pairs(cells: DataFrame) -> DataFrame:
-    """Cells rated above 0: what ALS fits on."""
-    return cells.where(F.col("rating") > 0)

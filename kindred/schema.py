@@ -46,5 +46,3 @@ RELATED_MAP = T.MapType(T.StringType(), RELATED_ENTRY)
 NESTED_RELATED_SCHEMA = T.StructType(
     [T.StructField("sku", T.StringType()), T.StructField("related", RELATED_MAP)]
 )
-
-COUNT_COLUMNS = TRACKED_EVENT_TYPES
