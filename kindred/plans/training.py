@@ -148,16 +148,16 @@ def compare_rating_rules(spark: SparkSession, tables_dir: str, log_dir: str | No
     """MAP@5 of the winning setting trained on coded versus documented ratings."""
     t = Tables(spark, tables_dir)
     journey, catalog = t.journey(), t.catalog()
-    winner = _winner(_search(spark, t, search_inputs(journey, catalog), log_dir))
+    coded = search_inputs(journey, catalog)
+    winner = _winner(_search(spark, t, coded, log_dir))
     rows = []
     for rules in ("coded", "documented"):
-        inputs = search_inputs(journey, catalog, rules)
+        inputs = coded if rules == "coded" else search_inputs(journey, catalog, rules)
         train_cells = inputs.cells.where(F.col("train") & (F.col("rating") > 0))
-        factors = _refit(SearchInputs(inputs.run, inputs.split, train_cells), winner).persist()
+        factors = _refit(SearchInputs(inputs.run, inputs.split, train_cells), winner)
         items, visitors = tr.model_tables(factors, inputs.run.catalog, inputs.run.clients)
         _, _, summary = ev.evaluate_factors(visitors, items, inputs.split)
         map5 = summary.first()["map5"]
-        factors.unpersist()
         pairs = inputs.run.rated.count()
         test_clients = (
             inputs.split.where(~F.col("train") & (F.col("rating") > 0)).select("clientId").distinct().count()
