@@ -3,19 +3,25 @@
 All-pairs top-k is quadratic, and MLlib's ALS model has no item-to-item search,
 so the exact operator is a blocked matrix product:
 
-1. both sides are hashed into blocks of about ``block_rows`` vectors (a hash of
-   the unique id, so block sizes are even whatever the key distribution);
-2. every left block meets every right block in one group keyed by the block
+1. the query side is hashed into blocks sized so every core gets work (at most
+   ``DEFAULT_BLOCK_ROWS`` vectors), the candidate side into large blocks of up
+   to ``DEFAULT_RIGHT_BLOCK_ROWS`` vectors -- hashing unique ids keeps block sizes
+   even whatever the key distribution;
+2. every query block meets every candidate block in one group keyed by the block
    pair; a side is replicated once per block of the other side, never per row;
-3. each group multiplies its two small matrices with NumPy in an Arrow-batched
-   ``cogroup(...).applyInPandas`` and keeps only the best ``k`` per left row;
-4. a window per left id merges the per-block winners (at most ``k`` per block)
-   into the final ranks; Spark runs it as a group-limited window.
-
-Order is ``round(score, 9)`` descending, then right id ascending, both inside a
-block and in the merge, so ties at the cut never depend on the block layout.
-Pairs to leave out (the anchor itself, items a visitor has already seen) are
-removed inside the block before the cut to k, so every list stays full.
+3. each group multiplies its two matrices with NumPy in an Arrow-batched
+   ``cogroup(...).applyInPandas``, chunk by chunk with a running top-k, so a
+   group's memory stays bounded and it emits only ``k`` rows per query;
+4. a window per query id merges the per-group winners (``k`` per candidate
+   block) into the final ranks; Spark runs it as a group-limited window.
+
+Large candidate blocks keep the number of per-query winners to merge -- the
+shuffle between steps 3 and 4 -- small even for very large catalogs.
+
+Order is ``round(score, 9)`` descending, then candidate id ascending, both
+inside a group and in the merge, so ties at the cut never depend on the block
+layout. Pairs to leave out (the anchor itself, items a visitor has already seen)
+are removed inside the group before the cut to k, so every list stays full.
 """
 
 from __future__ import annotations
@@ -30,10 +36,20 @@ from pyspark.sql import types as T
 
 from kindred.functions.vectors import is_nonzero_vector
 
-DEFAULT_BLOCK_ROWS = 2048
+DEFAULT_BLOCK_ROWS = 8192
+DEFAULT_RIGHT_BLOCK_ROWS = 131072
+MIN_BLOCK_ROWS = 256
 SCORE_DECIMALS = 9
 
 
+def left_block_rows(n_left: int, parallelism: int) -> int:
+    """Rows per left block: enough blocks to give every core about two groups,
+    never more than ``DEFAULT_BLOCK_ROWS`` rows (memory per group) nor fewer
+    than ``MIN_BLOCK_ROWS`` (per-group overhead)."""
+    spread = math.ceil(max(1, n_left) / max(1, 2 * parallelism))
+    return max(MIN_BLOCK_ROWS, min(DEFAULT_BLOCK_ROWS, spread))
+
+
 def _block_of(id_col: Column, blocks: int) -> Column:
     if blocks <= 1:
         return F.lit(0)
@@ -50,6 +66,32 @@ def _positions(ids: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(found, order[at_clipped], -1)
 
 
+CHUNK_ROWS = 512
+CHUNK_COLS = 16384
+
+
+def _chunk_top(key: np.ndarray, take: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per row, the ``take`` best columns by (key descending, column ascending),
+    as (rows x take) column and key arrays padded with -1 / -inf."""
+    n_rows, n_cols = key.shape
+    take = min(take, n_cols)
+    cols = np.full((n_rows, take), -1, dtype="int64")
+    keys = np.full((n_rows, take), -np.inf)
+    if take == 0 or n_rows == 0:
+        return cols, keys
+    # Everything at least as good as each row's take-th key, ties included.
+    kth = -np.partition(-key, take - 1, axis=1)[:, take - 1]
+    r, c = np.nonzero((key >= kth[:, None]) & np.isfinite(key))
+    kv = key[r, c]
+    order = np.lexsort((c, -kv, r))
+    r, c, kv = r[order], c[order], kv[order]
+    pos = np.arange(r.size) - np.searchsorted(r, r)
+    keep = pos < take
+    cols[r[keep], pos[keep]] = c[keep]
+    keys[r[keep], pos[keep]] = kv[keep]
+    return cols, keys
+
+
 def _top_k_block(
     left_ids: np.ndarray,
     left: np.ndarray,
@@ -60,30 +102,59 @@ def _top_k_block(
     exclude_same_id: bool,
     excluded: tuple[np.ndarray, np.ndarray] | None,
 ):
-    """Best k right rows per left row: (left id, right id, score) arrays."""
+    """Best k right rows per left row: (left id, right id, score) arrays.
+
+    The product is computed in chunks of ``CHUNK_ROWS`` x ``CHUNK_COLS`` with a
+    running top-k per left row, so memory stays bounded however large the
+    blocks. Right rows are visited in ascending id order, which keeps ties in id
+    order when the running lists are merged.
+    """
     order = np.argsort(right_ids, kind="stable")
     right_ids = right_ids[order]
     right = right[order]
     if cosine:
         left = left / np.linalg.norm(left, axis=1, keepdims=True)
         right = right / np.linalg.norm(right, axis=1, keepdims=True)
-    scores = left @ right.T
-    key = np.round(scores, SCORE_DECIMALS)
-    if exclude_same_id:
-        key[left_ids[:, None] == right_ids[None, :]] = -np.inf
+    ex_i = ex_j = None
     if excluded is not None and excluded[0].size:
         i = _positions(left_ids, excluded[0])
         j = _positions(right_ids, excluded[1])
         hit = (i >= 0) & (j >= 0)
-        key[i[hit], j[hit]] = -np.inf
+        ex_i, ex_j = i[hit], j[hit]
     kk = min(k, right_ids.shape[0])
-    # Stable sort of the negated key keeps ascending right ids among equal keys.
-    best = np.argsort(-key, axis=1, kind="stable")[:, :kk]
-    rows = np.repeat(np.arange(left_ids.shape[0]), kk)
-    cols = best.reshape(-1)
-    keep = np.isfinite(key[rows, cols])
-    rows, cols = rows[keep], cols[keep]
-    return left_ids[rows], right_ids[cols], scores[rows, cols]
+    out_rows, out_cols, out_scores = [], [], []
+    for i0 in range(0, left_ids.shape[0], CHUNK_ROWS):
+        i1 = min(left_ids.shape[0], i0 + CHUNK_ROWS)
+        rows = np.arange(i1 - i0)[:, None]
+        best_cols = np.full((i1 - i0, 0), -1, dtype="int64")
+        best_keys = np.full((i1 - i0, 0), -np.inf)
+        for j0 in range(0, right_ids.shape[0], CHUNK_COLS):
+            j1 = min(right_ids.shape[0], j0 + CHUNK_COLS)
+            key = np.round(left[i0:i1] @ right[j0:j1].T, SCORE_DECIMALS)
+            if exclude_same_id:
+                key[left_ids[i0:i1, None] == right_ids[None, j0:j1]] = -np.inf
+            if ex_i is not None:
+                sel = (ex_i >= i0) & (ex_i < i1) & (ex_j >= j0) & (ex_j < j1)
+                key[ex_i[sel] - i0, ex_j[sel] - j0] = -np.inf
+            cols, keys = _chunk_top(key, kk)
+            cols = np.where(cols >= 0, cols + j0, -1)
+            merged_keys = np.concatenate([best_keys, keys], axis=1)
+            merged_cols = np.concatenate([best_cols, cols], axis=1)
+            # Earlier chunks hold smaller ids, so a stable sort keeps id order on ties.
+            pick = np.argsort(-merged_keys, axis=1, kind="stable")[:, :kk]
+            best_keys = merged_keys[rows, pick]
+            best_cols = merged_cols[rows, pick]
+        r, c = np.nonzero(np.isfinite(best_keys))
+        cols = best_cols[r, c]
+        out_rows.append(r + i0)
+        out_cols.append(cols)
+        out_scores.append(np.einsum("ij,ij->i", left[r + i0], right[cols]))
+    if not out_rows:
+        empty = np.zeros(0, dtype="int64")
+        return empty, empty, np.zeros(0)
+    rows_all = np.concatenate(out_rows)
+    cols_all = np.concatenate(out_cols)
+    return left_ids[rows_all], right_ids[cols_all], np.concatenate(out_scores)
 
 
 def blocked_top_k(
@@ -95,9 +166,10 @@ def blocked_top_k(
     measure: str = "cosine",
     exclude_same_id: bool = False,
     exclude_pairs: DataFrame | None = None,
-    block_rows: int = DEFAULT_BLOCK_ROWS,
+    block_rows: int | None = None,
     rank_col: str = "rank",
     out_right_id: str | None = None,
+    right_block_rows: int = DEFAULT_RIGHT_BLOCK_ROWS,
 ) -> DataFrame:
     """For every left row, the ``k`` best right rows by cosine or dot product.
 
@@ -112,8 +184,10 @@ def blocked_top_k(
     cosine = measure == "cosine"
     n_left = left.count()
     n_right = right.count()
+    if block_rows is None:
+        block_rows = left_block_rows(n_left, left.sparkSession.sparkContext.defaultParallelism)
     lb_n = max(1, math.ceil(n_left / block_rows))
-    rb_n = max(1, math.ceil(n_right / block_rows))
+    rb_n = max(1, math.ceil(n_right / right_block_rows))
 
     lv = left.select(
         F.col(left_id).cast("bigint").alias("lid"),
@@ -224,66 +298,12 @@ def merge_ranks(
     )
 
 
-def symmetric_top_k(
-    vectors: DataFrame, k: int, id_col: str, block_rows: int = DEFAULT_BLOCK_ROWS
-) -> DataFrame:
-    """Cosine top-k of a set of vectors against itself, the row itself left out.
-
-    Cosine is symmetric, so only block pairs (lo, hi) with lo <= hi are scored
-    and each product matrix serves both directions: the rows of block lo against
-    block hi and the rows of block hi against block lo. Every vector is sent to
-    as many groups as there are blocks, half of the general operator's traffic
-    and compute. Returns ``id_col, rank, rid, score``.
-    """
-    n = vectors.count()
-    blocks = max(1, math.ceil(n / block_rows))
-    v = vectors.select(
-        F.col(id_col).cast("bigint").alias("vid"), F.col("features").cast("array<double>").alias("vf")
-    ).withColumn("b", _block_of(F.col("vid"), blocks))
-    other = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("o")
-    rows = v.select("vid", "vf", "b", other).select(
-        "vid",
-        "vf",
-        F.least("b", "o").alias("lo"),
-        F.greatest("b", "o").alias("hi"),
-        (F.col("b") == F.least("b", "o")).alias("in_lo"),
-    )
-
-    def score_pair(pdf: pd.DataFrame) -> pd.DataFrame:
-        lo = pdf[pdf["in_lo"]]
-        hi = pdf[~pdf["in_lo"]] if pdf["lo"].iloc[0] != pdf["hi"].iloc[0] else lo
-        parts = []
-        lo_ids = lo["vid"].to_numpy(dtype="int64")
-        lo_m = np.stack(lo["vf"].to_numpy()).astype("float64")
-        if hi is lo:
-            parts.append(_top_k_block(lo_ids, lo_m, lo_ids, lo_m, k, True, True, None))
-        elif not hi.empty:
-            hi_ids = hi["vid"].to_numpy(dtype="int64")
-            hi_m = np.stack(hi["vf"].to_numpy()).astype("float64")
-            parts.append(_top_k_block(lo_ids, lo_m, hi_ids, hi_m, k, True, True, None))
-            parts.append(_top_k_block(hi_ids, hi_m, lo_ids, lo_m, k, True, True, None))
-        if not parts:
-            return pd.DataFrame({"lid": [], "rid": [], "score": []}).astype(
-                {"lid": "int64", "rid": "int64", "score": "float64"}
-            )
-        return pd.DataFrame(
-            {
-                "lid": np.concatenate([p[0] for p in parts]),
-                "rid": np.concatenate([p[1] for p in parts]),
-                "score": np.concatenate([p[2] for p in parts]),
-            }
-        )
-
-    candidates = rows.groupBy("lo", "hi").applyInPandas(score_pair, CANDIDATE_SCHEMA)
-    return merge_ranks(candidates, k, id_col, "rid")
-
-
 def nonzero_items(item_factors: DataFrame) -> DataFrame:
     """Item rows whose vector is not all zero: the only anchors and neighbours."""
     return item_factors.where(is_nonzero_vector(F.col("features")))
 
 
-def related_items(item_factors: DataFrame, k: int = 10, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+def related_items(item_factors: DataFrame, k: int = 10, block_rows: int | None = None) -> DataFrame:
     """Every product's ``k`` most similar other products by cosine.
 
     ``product_int_id, rank, related_product_int_id, score``; anchors and
@@ -291,8 +311,15 @@ def related_items(item_factors: DataFrame, k: int = 10, block_rows: int = DEFAUL
     an identical re-listing of the same SKU is a candidate.
     """
     items = nonzero_items(item_factors).select("product_int_id", "features")
-    return symmetric_top_k(items, k, "product_int_id", block_rows).withColumnRenamed(
-        "rid", "related_product_int_id"
+    return blocked_top_k(
+        items,
+        items.withColumnRenamed("product_int_id", "related_product_int_id"),
+        k,
+        "product_int_id",
+        "related_product_int_id",
+        measure="cosine",
+        exclude_same_id=True,
+        block_rows=block_rows,
     )
 
 

@@ -54,7 +54,7 @@ def test_blocked_equals_brute_force_with_ties_and_exclusions(spark):
     got = {}
     for r in sim.blocked_top_k(
         items, items.withColumnRenamed("product_int_id", "rid"), 7, "product_int_id", "rid",
-        exclude_same_id=True, block_rows=40,
+        exclude_same_id=True, block_rows=40, right_block_rows=70,
     ).collect():
         got.setdefault(r.product_int_id, []).append((r.rid, round(r.score, 9)))
     want = _brute(vecs, vecs, 7, True, True)
@@ -67,7 +67,8 @@ def test_blocked_equals_brute_force_with_ties_and_exclusions(spark):
     )
     got = {}
     for r in sim.blocked_top_k(
-        clients, items, 5, "client_int_id", "product_int_id", measure="dot", exclude_pairs=ex, block_rows=33
+        clients, items, 5, "client_int_id", "product_int_id", measure="dot", exclude_pairs=ex,
+        block_rows=33, right_block_rows=50,
     ).collect():
         got.setdefault(r.client_int_id, []).append((r.product_int_id, round(r.score, 9)))
     want = _brute(vecs, vecs, 5, False, False, excluded)
@@ -115,14 +116,18 @@ def test_clustered_search_keeps_exact_scores_and_high_recall(spark):
     assert counts == {i: 5 for i in range(100)}
 
 
-def test_symmetric_blocks_equal_brute_force(spark):
-    rng = np.random.default_rng(5)
-    base = rng.integers(-2, 3, size=(9, 3)).astype(float)
-    vecs = {i: base[i % 9] * (1 + (i % 4)) for i in range(250)}
-    vecs = {i: v for i, v in vecs.items() if np.any(v)}
-    items = _items(spark, vecs.items())
-    got = {}
-    for r in sim.symmetric_top_k(items, 6, "product_int_id", block_rows=30).collect():
-        got.setdefault(r.product_int_id, []).append((r.rid, round(r.score, 9)))
-    want = _brute(vecs, vecs, 6, True, True)
-    assert got == {k: [(ri, round(s, 9)) for ri, s in v] for k, v in want.items()}
+def test_chunked_kernel_equals_one_pass(monkeypatch):
+    rng = np.random.default_rng(9)
+    left = rng.integers(-2, 3, size=(40, 3)).astype(float)
+    right = rng.integers(-2, 3, size=(90, 3)).astype(float)
+    right[np.all(right == 0, axis=1)] = 1.0
+    left[np.all(left == 0, axis=1)] = 1.0
+    lids = np.arange(40) * 3
+    rids = rng.permutation(90) + 10
+    excluded = (lids[::4], rids[::7][: len(lids[::4])])
+    want = sim._top_k_block(lids, left, rids, right, 6, True, True, excluded)
+    monkeypatch.setattr(sim, "CHUNK_ROWS", 7)
+    monkeypatch.setattr(sim, "CHUNK_COLS", 5)
+    got = sim._top_k_block(lids, left, rids, right, 6, True, True, excluded)
+    assert [a.tolist() for a in got[:2]] == [a.tolist() for a in want[:2]]
+    assert np.allclose(got[2], want[2])
