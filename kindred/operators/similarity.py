@@ -170,20 +170,22 @@ def blocked_top_k(
     rank_col: str = "rank",
     out_right_id: str | None = None,
     right_block_rows: int = DEFAULT_RIGHT_BLOCK_ROWS,
+    size_hints: tuple[int, int] | None = None,
 ) -> DataFrame:
     """For every left row, the ``k`` best right rows by cosine or dot product.
 
     ``left`` has ``left_id`` and ``features``; ``right`` has ``right_id`` and
     ``features`` (arrays of one length). ``exclude_pairs`` holds
     (``left_id``, ``right_id``) pairs that must not be listed. Returns
-    ``left_id, rank, <out_right_id>, score``.
+    ``left_id, rank, <out_right_id>, score``. ``size_hints`` (left rows, right
+    rows), upper bounds are enough, only size the blocks and save two counts
+    when the inputs are expensive to recompute.
     """
     if measure not in ("cosine", "dot"):
         raise ValueError("measure must be 'cosine' or 'dot'")
     out_right_id = out_right_id or right_id
     cosine = measure == "cosine"
-    n_left = left.count()
-    n_right = right.count()
+    n_left, n_right = size_hints or (left.count(), right.count())
     if block_rows is None:
         block_rows = left_block_rows(n_left, left.sparkSession.sparkContext.defaultParallelism)
     lb_n = max(1, math.ceil(n_left / block_rows))
