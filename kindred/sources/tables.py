@@ -6,7 +6,8 @@ or parsed: SKUs and visitor keys that look numeric stay text.
 
 Parquet is the default format. CSV exports, as the shop's systems deliver them,
 are read with every column as text (``format="csv"``), quoted fields that span
-lines and doubled quotes inside quoted fields.
+lines and doubled quotes inside quoted fields; when an export has no ``seq``
+column, file order is derived from the files themselves (``with_file_order``).
 """
 
 from __future__ import annotations
@@ -56,6 +57,42 @@ def _read_any(spark: SparkSession, path: str, fmt: str) -> DataFrame:
     raise ValueError(f"unknown format {fmt!r}")
 
 
+FILE_OFFSET_BITS = 44
+
+
+def with_file_order(df: DataFrame) -> DataFrame:
+    """Add ``seq``, a bigint that orders rows as they stand in their files.
+
+    Used for text exports that carry no order column. Within a file split the
+    scan numbers rows in order; a row's byte offset is at least the split's
+    start plus its index (every row takes at least one byte), so
+    ``split start + index`` is unique and ordered across the splits of a file.
+    Files are ordered by path, and each file's rank fills the high bits. Only
+    one row per file reaches the driver, and one row per split is broadcast.
+    """
+    spark = df.sparkSession
+    rows = df.select(
+        "*",
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_row"),
+    )
+    firsts = rows.groupBy("_file", "_block").agg(F.min("_row").alias("_first"))
+    files = sorted(r["_file"] for r in rows.select("_file").distinct().collect())
+    ranks = spark.createDataFrame(list(enumerate(files)), "_file_rank bigint, _file string")
+    seq = (
+        F.col("_file_rank") * F.lit(1 << FILE_OFFSET_BITS)
+        + F.col("_block")
+        + (F.col("_row") - F.col("_first"))
+    )
+    return (
+        rows.join(F.broadcast(firsts), ["_file", "_block"])
+        .join(F.broadcast(ranks), "_file")
+        .withColumn("seq", seq.cast("bigint"))
+        .drop("_file", "_block", "_row", "_first", "_file_rank")
+    )
+
+
 def _typed(df: DataFrame, schema) -> DataFrame:
     cols = []
     for field in schema.fields:
@@ -75,7 +112,10 @@ def read_catalog(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
     """
     raw = _read_any(spark, path, fmt)
     require_columns(raw, CATALOG_REQUIRED, "product catalog")
-    require_columns(raw, ("seq",), "product catalog")
+    if "seq" not in raw.columns:
+        if fmt != "csv":
+            require_columns(raw, ("seq",), "product catalog")
+        raw = with_file_order(raw)
     return _typed(raw, CATALOG_SCHEMA).select(*CATALOG_COLUMNS)
 
 
@@ -88,7 +128,10 @@ def read_journey(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
     """
     raw = _read_any(spark, path, fmt)
     require_columns(raw, JOURNEY_REQUIRED, "journey")
-    require_columns(raw, ("seq",), "journey")
+    if "seq" not in raw.columns:
+        if fmt != "csv":
+            require_columns(raw, ("seq",), "journey")
+        raw = with_file_order(raw)
     return raw.select(
         F.col("seq").cast("bigint").alias("seq"),
         *[F.col(c).cast("string").alias(c) for c in JOURNEY_REQUIRED],

@@ -40,3 +40,19 @@ def test_missing_required_columns_fail(spark, scratch_dir):
     )
     with pytest.raises(MissingColumnsError, match="dateHourMinute"):
         read_journey(spark, journey, fmt="csv")
+
+
+def test_file_order_of_exports_without_seq(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, uuid.uuid4().hex)
+    os.makedirs(folder)
+    # Two made-up clickstream exports; file order decides the visitor ids.
+    lines = {
+        "part-a.csv": ["v1,pageview,/p/1,202601010000", "v2,pageview,/p/2,202601010001", "v1,search,x,"],
+        "part-b.csv": ["v3,purchase,S1,202601010002", "v2,addToCart,S1,202601010003"],
+    }
+    for name, body in lines.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as f:
+            f.write("clientId,eventType,eventData,dateHourMinute\n" + "\n".join(body) + "\n")
+    rows = sorted(read_journey(spark, folder, fmt="csv").collect(), key=lambda r: r.seq)
+    assert [r.clientId for r in rows] == ["v1", "v2", "v1", "v3", "v2"]
+    assert len({r.seq for r in rows}) == 5
