@@ -21,9 +21,11 @@ Scores are always exact; only the candidate set is approximate.
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -38,6 +40,10 @@ from kindred.operators.similarity import (
     nonzero_items,
 )
 
+# Functions of this module run inside Python workers. Shipping them by value
+# means executors need NumPy and pandas, not an installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _norm(features: Column) -> Column:
     return F.sqrt(F.aggregate(F.transform(features, lambda x: x * x), F.lit(0.0), lambda a, v: a + v))

@@ -27,15 +27,21 @@ are removed inside the group before the cut to k, so every list stays full.
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kindred.functions.vectors import is_nonzero_vector
 
+# Functions of this module run inside Python workers. Shipping them by value
+# means executors need NumPy and pandas, not an installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 DEFAULT_BLOCK_ROWS = 8192
 DEFAULT_RIGHT_BLOCK_ROWS = 131072
 MIN_BLOCK_ROWS = 256
