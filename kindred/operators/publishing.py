@@ -54,26 +54,28 @@ def nest_related(enriched: DataFrame) -> DataFrame:
     text (``'1'``..``'10'``) to ``{sku, name}``.
 
     When several anchors share a SKU (re-listings), the anchor with the largest
-    product id supplies the list. The winner is chosen by a grouped max first, so
-    only that anchor's rows (at most k) are ever collected into one list.
+    product id supplies the list. Each anchor's entries (at most k) are
+    collected first; a second aggregation keeps, per SKU, the list of the
+    largest anchor id with ``max_by``, which holds one list per group at a time
+    and runs partially before the shuffle.
     """
-    rows = enriched.where(F.col("sku").isNotNull())
-    winners = rows.groupBy("sku").agg(F.max("product_int_id").alias("product_int_id"))
-    kept = rows.join(winners, ["sku", "product_int_id"], "left_semi")
-    entries = F.array_sort(
-        F.collect_list(
-            F.struct(
-                F.col("rank").alias("r"),
-                F.struct(F.col("related_sku").alias("sku"), F.col("related_name").alias("name")).alias(
-                    "v"
-                ),
-            )
-        )
+    entry = F.struct(
+        F.col("rank").alias("r"),
+        F.struct(F.col("related_sku").alias("sku"), F.col("related_name").alias("name")).alias("v"),
+    )
+    per_anchor = (
+        enriched.where(F.col("sku").isNotNull())
+        .groupBy("sku", "product_int_id")
+        .agg(F.array_sort(F.collect_list(entry)).alias("entries"))
     )
-    return kept.groupBy("sku").agg(
+    chosen = per_anchor.groupBy("sku").agg(F.max_by("entries", "product_int_id").alias("entries"))
+    return chosen.select(
+        "sku",
         F.map_from_entries(
-            F.transform(entries, lambda e: F.struct(e["r"].cast("string").alias("key"), e["v"].alias("value")))
-        ).alias("related")
+            F.transform(
+                "entries", lambda e: F.struct(e["r"].cast("string").alias("key"), e["v"].alias("value"))
+            )
+        ).alias("related"),
     )
 
 
