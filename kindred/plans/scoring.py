@@ -132,7 +132,10 @@ def skus_without_related(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _split(t: Tables, seed: str = "42") -> DataFrame:
-    return act.split_interactions(inter.rated_pairs(t.journey(), t.catalog(), "coded"), seed)
+    """The seeded split of the rated pairs, written once: the evaluation reads it
+    for seen items, held-out items and the visitors to score."""
+    split = act.split_interactions(inter.rated_pairs(t.journey(), t.catalog(), "coded"), seed)
+    return materialize(split, scratch_path(t.spark, "split"))
 
 
 def recommend_unseen(spark: SparkSession, tables_dir: str) -> DataFrame:
