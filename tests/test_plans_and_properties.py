@@ -71,3 +71,14 @@ def test_rating_rules_match_their_definitions(spark, rows):
     for i, r in enumerate(rows):
         assert coded[f"c{i}"] == _coded(*r)
         assert documented[f"c{i}"] == _documented(*r)
+
+
+def test_results_do_not_depend_on_partitioning(spark, odd):
+    t = Tables(spark, odd)
+    journey, catalog = t.journey(), t.catalog()
+    a = inter.interaction_counts(journey, catalog).collect()
+    b = inter.interaction_counts(journey.repartition(11, "seq"), catalog.repartition(3)).collect()
+    assert sorted(a) == sorted(b)
+    ids_a = sorted(ids.client_ids(journey).collect(), key=lambda r: r.client_int_id)
+    ids_b = sorted(ids.client_ids(journey.repartition(5)).collect(), key=lambda r: r.client_int_id)
+    assert ids_a == ids_b
