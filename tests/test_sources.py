@@ -56,3 +56,18 @@ def test_file_order_of_exports_without_seq(spark, scratch_dir):
     rows = sorted(read_journey(spark, folder, fmt="csv").collect(), key=lambda r: r.seq)
     assert [r.clientId for r in rows] == ["v1", "v2", "v1", "v3", "v2"]
     assert len({r.seq for r in rows}) == 5
+
+
+def test_quarantine_side_table_keeps_every_column(spark, sf0001, scratch_dir):
+    from kindred.plans import reports
+
+    side = os.path.join(scratch_dir, uuid.uuid4().hex)
+    answer = reports.journey_quarantine(spark, sf0001, side_table=side)
+    stored = spark.read.parquet(side)
+    assert stored.columns == [
+        "seq", "clientId", "eventType", "eventData", "dateHourMinute", "received_at", "reason",
+    ]
+    assert stored.count() == answer.count() > 0
+    assert {r.reason for r in stored.select("reason").distinct().collect()} <= {
+        "event_type", "no_client", "no_match", "no_time",
+    }
