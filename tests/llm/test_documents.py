@@ -183,7 +183,7 @@ def test_mix_meets_its_targets(spark, empty):
     for r in mixed:
         taken[r["source"]] += r["size"] * r["copies"]
         assert r["target"] == pytest.approx(target[r["source"]]) and r["source_size"] == sizes[r["source"]] and 0 <= r["copies"] <= 3
-    assert all(-3 <= taken[s] - target[s] <= 1e-6 for s in target)
+    assert all(-30 <= taken[s] - target[s] <= 1e-6 for s in target)  # half the longest document
     again = mixing.mix_sources(spark.createDataFrame(rows, SCHEMA).repartition(5)).select("doc_id", "source", "mix.*").collect()
     assert sorted(map(str, again)) == sorted(map(str, mixed))
     assert mixing.mix_sources(empty).count() == 0
