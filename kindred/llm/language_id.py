@@ -166,11 +166,12 @@ def identify_languages(documents: DataFrame, languages: list[str], weights: Weig
 def _predict(texts: pa.Array, languages: list[str], weights: Weights) -> pa.Table:
     codes, scores = [], []
     for part in text_slices([pa.RecordBatch.from_arrays([texts], names=["text"])], 0, SLICE_BYTES):
-        lettered = pc.fill_null(pc.match_substring_regex(part.column(0), r"\p{L}"), False).to_numpy(zero_copy_only=False)
-        words, at, starts = split_words(pc.utf8_lower(part.column(0)))
+        texts = part.column(0).take(pa.array(np.arange(part.num_rows)))
+        lettered = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
+        words, at, starts = split_words(pc.utf8_lower(texts))
         sums = np.zeros((part.num_rows, max(1, len(languages))))
         if languages and len(at):
-            per_word = sum_over_bytes(weights, words.cast(pa.large_binary()).to_pylist())
+            per_word = sum_over_bytes(weights, words.cast(pa.binary()).to_pylist())
             filled = np.flatnonzero(np.diff(starts))
             sums[filled] = np.add.reduceat(per_word[at], starts[filled], axis=0)
         share = sums / np.maximum(sums.sum(axis=1, keepdims=True), 1e-9)

@@ -11,11 +11,13 @@ cut at powers of two, lengths that need no padding.
 
 from __future__ import annotations
 
-from collections import defaultdict
+import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,10 +25,11 @@ from pyspark.sql import functions as F
 from kindred.llm.words import split_words, text_slices
 
 GROUP_TOKENS = 1 << 22
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
+MARKS = ".,;:!?*$#%&|"
 PIECES = "start long, length long, doc_tokens long, sequence_id long, offset long, tokens binary"
 
-_caches: dict[int, dict[str, bytes]] = defaultdict(dict)
+_encoders: dict[int, WordEncoder] = {}  # of this worker, by vocabulary
 
 
 def first_fit_decreasing(sizes: np.ndarray, capacity: int) -> list[list[int]]:
@@ -90,19 +93,52 @@ def plan_group(lengths: np.ndarray, capacity: int) -> list[tuple[int, int, int,
     return out
 
 
-def _encode(texts: pa.Array, tokenizer, width: str, end_id: int, cache: dict[str, bytes]) -> list[bytes]:
-    """Token ids of each text and ``end_id``. The tokenizer sees each distinct word
-    once, as blanks always part tokens."""
-    lower = not pa.compute.any(pa.compute.match_substring(texts, "<|")).as_py()  # special tokens keep their case
+class WordEncoder:
+    """Token ids of words, as bytes, each worked out once per worker.
+
+    The ids of ``word...`` are those of ``word`` and ``...``, as the vocabulary parts
+    letters from marks; lower-case ASCII letters need none of its text clean-up.
+    """
+
+    def __init__(self, tokenizer_json: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
+        from tokenizers import Tokenizer
+
+        self.whole = Tokenizer.from_str(tokenizer_json)
+        self.letters = Tokenizer(self.whole.model)
+        self.kind = "H" if self.whole.get_vocab_size() <= 1 << 16 else "I"
+        self.known: dict[str, bytes] = {"": b""}
+
+    def _learn(self, tokenizer, words: set[str]) -> None:
+        words = [w for w in words if w not in self.known]
+        for word, found in zip(words, tokenizer.encode_batch_fast(words, add_special_tokens=False)):
+            self.known[word] = array(self.kind, found.ids).tobytes()
+
+    def encode(self, words: list[str]) -> list[bytes]:
+        if len(self.known) > CACHED_WORDS:
+            self.known = {"": b""}
+        known, parts, others = self.known, [], set()
+        for word in words:
+            if word not in known:
+                stem = word.rstrip(MARKS)
+                if stem.isascii() and stem.isalpha() and stem.islower():
+                    parts.append((word, stem, word[len(stem) :]))
+                else:
+                    others.add(word)
+        self._learn(self.letters, {stem for _, stem, _ in parts})
+        self._learn(self.whole, others | {marks for _, _, marks in parts})
+        for word, stem, marks in parts:
+            known[word] = known[stem] + known[marks]
+        return [known[word] for word in words]
+
+
+def _encode(texts: pa.Array, encoder: WordEncoder, end_id: int) -> list[bytes]:
+    """Token ids of each text and ``end_id``. Blanks always part tokens, so each
+    distinct word is encoded once."""
+    lower = not pc.any(pc.match_substring(texts, "<|")).as_py()  # special tokens keep their case
     words, codes, starts = split_words(texts, lower)
-    words = words.to_pylist()
-    if len(cache) > CACHED_WORDS:
-        cache.clear()
-    new = [w for w in words if w not in cache]
-    for w, e in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-        cache[w] = np.array(e.ids, width).tobytes()
-    end = np.array([end_id], width).tobytes()
-    ids = np.array([cache[w] for w in words] + [b""], object)[codes]
+    ids = np.array([*encoder.encode(words.to_pylist()), b""], object)[codes]
+    end = array(encoder.kind, [end_id]).tobytes()
     return [b"".join(ids[a:b]) + end for a, b in zip(starts[:-1], starts[1:])]
 
 
@@ -117,7 +153,7 @@ def pack_documents(
     """Tokenize all texts and pack them into sequences of ``capacity`` tokens.
 
     ``tokenizer_json`` is the content of a ``tokenizers`` file whose vocabulary drops
-    white space and ignores the case of A-Z. Each document ends with ``end_id``.
+    white space, ignores the case of A-Z and parts letters from marks. Each document ends with ``end_id``.
     ``capacity`` must be a power of two.
 
     Returns one row per piece: the id column, ``start`` (tokens of the document
@@ -130,15 +166,15 @@ def pack_documents(
     vocabulary = spark.sparkContext.broadcast(tokenizer_json)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(vocabulary.value)
-        width = "<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
-        cache = _caches[hash(vocabulary.value)]
+        key = hash(vocabulary.value)
+        if key not in _encoders:
+            _encoders[key] = WordEncoder(vocabulary.value)
+        encoder = _encoders[key]
+        width = array(encoder.kind).itemsize
         for part in text_slices(batches, 1):
-            ids = _encode(part.column(1).fill_null(""), tokenizer, width, end_id, cache)
+            ids = _encode(part.column(1).fill_null(""), encoder, end_id)
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.array(ids, pa.binary()), pa.array([int(width[2])] * len(ids), pa.int32())], names=["id", "ids", "width"]
+                [part.column(0), pa.array(ids, pa.binary()), pa.array([width] * len(ids), pa.int32())], names=["id", "ids", "width"]
             )
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

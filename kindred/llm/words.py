@@ -36,7 +36,9 @@ def split_words(texts: pa.Array, lower: bool = True) -> tuple[pa.Array, np.ndarr
     """The distinct words of ``texts``, the index of each word of each text in
     them, and where each text's words start (one more entry than texts).
     Null texts have no words. ``lower`` lower-cases A-Z only."""
-    texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    if texts.offset:  # some Arrow string functions misread arrays that start within a buffer
+        texts = texts.take(pa.array(np.arange(len(texts))))
+    texts = pc.fill_null(texts.cast(pa.string()), "")
     lists = pc.ascii_split_whitespace(pc.ascii_lower(texts) if lower else texts)
     offsets = lists.offsets.to_numpy()
     words = lists.flatten()

@@ -11,6 +11,7 @@ from collections import Counter
 import pytest
 
 from kindred.llm import language_model, line_dedup, mixing, near_duplicates, packing, quality, token_counts
+from kindred.llm.words import split_words, text_slices
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, sequence_id long, bucket string"
@@ -222,6 +223,18 @@ def test_count_filter_gives_back_levels():
     assert (found[:10_000] >= levels).all() and (found[:10_000] != levels).mean() < 0.05 and (found[10_000:] > 0).mean() < 0.05
 
 
+def test_words_of_slices():
+    import pyarrow as pa
+
+    texts = [f"Ä{i} b\xa0{i}  É\n{'x' * i}" if i % 7 else None for i in range(400)]
+    for kind in (pa.string(), pa.large_string()):
+        found = []
+        for part in text_slices([pa.RecordBatch.from_arrays([pa.array(texts, kind)], names=["t"])], 0, 1000):
+            words, codes, starts = split_words(part.column(0))
+            found += [[words[int(c)].as_py() for c in codes[a:b]] for a, b in zip(starts[:-1], starts[1:])]
+        assert found == [WORD.findall(lower(t)) for t in texts]
+
+
 def test_chunks_cover_whole_texts():
     texts = [b"", b"a" * 256, b"b" * 257, bytes(range(1, 255)) * 9]
     chunks, counts = quality.cut_chunks(texts)
