@@ -22,10 +22,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kindred.llm.words import split_words, text_slices
+from kindred.llm.words import SLICE_BYTES, split_words, text_slices
 
 GROUP_TOKENS = 1 << 22
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 1_600_000
 MARKS = ".,;:!?*$#%&|"
 PIECES = "start long, length long, doc_tokens long, sequence_id long, offset long, tokens binary"
 
@@ -171,7 +171,7 @@ def pack_documents(
             _encoders[key] = WordEncoder(vocabulary.value)
         encoder = _encoders[key]
         width = array(encoder.kind).itemsize
-        for part in text_slices(batches, 1):
+        for part in text_slices(batches, 1, 2 * SLICE_BYTES):
             ids = _encode(part.column(1).fill_null(""), encoder, end_id)
             yield pa.RecordBatch.from_arrays(
                 [part.column(0), pa.array(ids, pa.binary()), pa.array([width] * len(ids), pa.int32())], names=["id", "ids", "width"]
