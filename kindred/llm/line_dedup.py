@@ -47,7 +47,7 @@ def drop_boilerplate_lines(
     site = F.coalesce(F.xxhash64(F.lit(1), F.col(site_column).cast("string")), F.lit(0))
     keys = F.coalesce(_line_keys(F.col(text_column)), F.array().cast("array<bigint>"))
     lines = pages.select(site.alias("site"), F.array_distinct(F.array_append(keys, F.lit(None))).alias("lines"))  # null: the page itself
-    held = lines.select("site", F.explode("lines").alias("line")).groupBy("site", "line").agg(F.count("*").alias("held"))
+    held = lines.select("site", F.explode_outer("lines").alias("line")).groupBy("site", "line").agg(F.count("*").alias("held"))
     held = materialize(held.where((F.col("held") >= least_pages) | F.col("line").isNull()))
     total = held.where("line is null").select("site", F.col("held").alias("pages"))
     common = held.where("line is not null").join(total, "site").where(F.col("held") > most_share * F.col("pages"))

@@ -25,6 +25,7 @@ from kindred.llm import (
     token_counts,
 )
 from kindred.llm.blocks import usable_vectors
+from kindred.workspace import materialize
 
 END_ID = 1
 GOOD_QUALITY = 0.3
@@ -53,7 +54,7 @@ def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def drop_boilerplate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The text of every web page without the lines its host repeats on many pages."""
     pages = _table(spark, tables_dir, "pages").select("page_id", F.expr("try_parse_url(url, 'HOST')").alias("host"), line_dedup.html_lines(F.col("html")).alias("text"))
-    return line_dedup.drop_boilerplate_lines(pages, "host")
+    return line_dedup.drop_boilerplate_lines(materialize(pages), "host")
 
 
 def count_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
