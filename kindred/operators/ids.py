@@ -18,8 +18,9 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_ROWS_PER_BUCKET = 2_000_000
-QUANTILE_GRID = 1024
+from kindred.workspace import materialize
+
+DEFAULT_ROWS_PER_BUCKET = 250_000
 
 
 def dense_ids(
@@ -30,33 +31,17 @@ def dense_ids(
 ) -> DataFrame:
     """Add ``id_col``: the number of rows with a smaller ``order_col``.
 
-    ``order_col`` must be unique and non-null. The result does not depend on how
-    ``df`` is partitioned.
+    ``order_col`` must be a unique, non-null whole number. Rows are cut into ordered
+    buckets, whose number grows with the table, and numbered within each. ``df`` is
+    read several times, so it should be a stored table. The result does not depend
+    on how it is partitioned.
     """
-    # One pass gives the row count and a fine grid of quantiles; the buckets'
-    # boundaries are picked from the grid and become literals.
-    stats = df.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx(order_col, [i / QUANTILE_GRID for i in range(1, QUANTILE_GRID)], 20_000).alias(
-            "grid"
-        ),
-    ).first()
-    n = stats["n"]
-    buckets = min(QUANTILE_GRID, max(1, math.ceil(n / max(1, rows_per_bucket))))
-    if buckets == 1:
-        # At most rows_per_bucket rows: one ordered window is cheaper than
-        # bucket offsets.
-        return df.withColumn(
-            id_col, (F.row_number().over(Window.orderBy(order_col)) - 1).cast("int")
-        )
-    else:
-        grid = stats["grid"]
-        bounds = sorted({grid[(i * QUANTILE_GRID) // buckets - 1] for i in range(1, buckets)})
-        bound_array = F.array(*[F.lit(b) for b in bounds])
-        bucketed = df.withColumn(
-            "_bucket",
-            F.size(F.filter(bound_array, lambda b: b < F.col(order_col))),
-        )
+    n = df.count()
+    buckets = max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(n / rows_per_bucket))
+    cuts = F.percentile_approx(order_col, [i / buckets for i in range(1, buckets)] or [0.5], max(20_000, 10 * buckets))
+    bounds = sorted(set(df.agg(cuts).first()[0] or []))
+    bound_array = F.array(*[F.lit(b) for b in bounds]).cast("array<bigint>")
+    bucketed = df.withColumn("_bucket", F.size(F.filter(bound_array, lambda b: b < F.col(order_col))))
     sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
     # One row per bucket: a window over it is tiny.
     offsets = sizes.select(
@@ -83,7 +68,7 @@ def distinct_clients(journey: DataFrame) -> DataFrame:
 def client_ids(journey: DataFrame) -> DataFrame:
     """``clientId, client_int_id``: ids in order of last appearance; the visitor
     seen last gets n-1; the null visitor gets an id too."""
-    return dense_ids(distinct_clients(journey), "last_seq", "client_int_id").select(
+    return dense_ids(materialize(distinct_clients(journey)), "last_seq", "client_int_id").select(
         "clientId", "client_int_id"
     )
 

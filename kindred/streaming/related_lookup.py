@@ -2,10 +2,8 @@
 
 Requests stream in; the published lists are a static table read when the query
 starts. A retried log write repeats a request's whole row (same id and arrival
-time), so copies are dropped with a watermarked de-duplication on
-(request_id, received_at); the watermark lets that state expire. Answers go to a
-file sink whose checkpoint makes each request's answer land exactly once across
-restarts.
+time), so copies are dropped by request id. Answers go to a file sink whose
+checkpoint makes each request's answer land exactly once across restarts.
 """
 
 from __future__ import annotations
@@ -16,12 +14,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kindred.functions.requests import request_sku
 
-DEFAULT_COPY_DELAY = "1 day"
 
+def answers(stream: DataFrame, nested: DataFrame) -> DataFrame:
+    """Streaming ``request_id, sku, found, related`` for each distinct request.
 
-def answers(stream: DataFrame, nested: DataFrame, copy_delay: str = DEFAULT_COPY_DELAY) -> DataFrame:
-    """Streaming ``request_id, sku, found, related`` for each distinct request."""
-    unique = stream.withWatermark("received_at", copy_delay).dropDuplicates(["request_id", "received_at"])
+    Requests are answered however late they arrive, so the ids seen so far stay in
+    the query's state; a state store that keeps its rows on disk suits long logs.
+    """
+    unique = stream.dropDuplicates(["request_id"])
     asked = unique.select("request_id", request_sku(F.col("body")).alias("sku"))
     lists = nested.select(F.col("sku").alias("list_sku"), "related")
     return asked.join(lists, asked["sku"] == lists["list_sku"], "left").select(
@@ -35,10 +35,9 @@ def serve_continuously(
     table_path: str,
     checkpoint_path: str,
     available_now: bool = True,
-    copy_delay: str = DEFAULT_COPY_DELAY,
 ) -> StreamingQuery:
     writer = (
-        answers(stream, nested, copy_delay)
+        answers(stream, nested)
         .writeStream.format("parquet")
         .outputMode("append")
         .option("path", table_path)

@@ -51,3 +51,10 @@ def materialize(df: DataFrame, path: str | None = None) -> DataFrame:
     path = path or scratch_path(spark, "table")
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet write to ``path`` ran to its end: Spark's writers put the
+    ``_SUCCESS`` marker there last."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)

@@ -49,3 +49,10 @@ def test_request_sku_agrees_with_the_json_standard(spark, bodies):
     for i, b in enumerate(bodies):
         want = b.get("sku") if isinstance(b.get("sku"), str) else None
         assert got[i] == want, texts[i]
+
+
+def test_text_after_the_body_makes_it_invalid(spark):
+    bodies = ['{"sku":"A"} junk', '{"sku":"A"}}', '{"sku":"A"},{"sku":"B"}', '{"sku":"A"}, 1', ' {"sku": "A"}\n ', '{"sku":"A"}]', '"', ""]
+    rows = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, body string")
+    found = [r["sku"] for r in rows.select("i", request_sku(F.col("body")).alias("sku")).orderBy("i").collect()]
+    assert found == [None, None, None, None, "A", None, None, None]

@@ -66,3 +66,16 @@ def test_streamed_lookup_answers_each_request_once(spark, sf0001, scratch_dir):
     assert sorted((r.request_id, r.sku, r.found) for r in got.collect()) == sorted(
         (r.request_id, r.sku, r.found) for r in want.collect()
     )
+
+
+def test_late_requests_are_answered(spark, sf0001, scratch_dir):
+    """Days arrive out of order, one file per micro-batch."""
+    base = os.path.join(scratch_dir, uuid.uuid4().hex)
+    requests = spark.read.parquet(f"{sf0001}/lookup_requests.parquet")
+    for part in (5, 0, 7, 2, 6, 1, 4, 3):
+        requests.where(F.pmod(F.dayofmonth("received_at"), F.lit(8)) == part).coalesce(1).write.mode("append").parquet(f"{base}/src")
+    stream = spark.readStream.schema(requests.schema).option("maxFilesPerTrigger", 1).parquet(f"{base}/src")
+    lists = spark.createDataFrame([], "sku string, related map<string,string>")
+    related_lookup.serve_continuously(stream, lists, f"{base}/answers", f"{base}/ckpt").awaitTermination()
+    answered = spark.read.parquet(f"{base}/answers")
+    assert answered.count() == requests.select("request_id").distinct().count()
