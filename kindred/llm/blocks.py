@@ -19,8 +19,9 @@ def usable_vectors(table: DataFrame, id_column: str, vector_column: str) -> Data
 
 def deal(rows: DataFrame, block: str, count: int, repeat: str, times: int) -> DataFrame:
     """Deal rows into ``count`` blocks by a hash of their id and copy each row for
-    every one of the ``times`` blocks of the other side."""
-    own = F.pmod(F.xxhash64("id"), F.lit(count)).alias(block)
+    every one of the ``times`` blocks of the other side. All block numbers are ints:
+    keys of different types would be sent to different partitions."""
+    own = F.pmod(F.xxhash64("id"), F.lit(count)).cast("int").alias(block)
     return rows.select("*", own, F.explode(F.sequence(F.lit(0), F.lit(times - 1))).alias(repeat))
 
 

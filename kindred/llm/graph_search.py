@@ -159,8 +159,8 @@ def build_index(vectors: DataFrame) -> DataFrame:
     ``vectors`` (``id``, unique, and ``vector``, doubles without nulls, not all
     zero). Vectors of different lengths get shards of their own."""
     shards = block_count(vectors.count(), SHARD_ROWS)
-    rows = vectors.select("id", "vector", F.size("vector").alias("width"), F.pmod(F.xxhash64("id"), F.lit(shards)).alias("shard"))
-    schema = "width int, shard long, layers int, ids binary, vectors binary, links binary"
+    rows = vectors.select("id", "vector", F.size("vector").alias("width"), F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int").alias("shard"))
+    schema = "width int, shard int, layers int, ids binary, vectors binary, links binary"
     return rows.groupBy("width", "shard").applyInPandas(_build_shard, schema)
 
 

@@ -76,3 +76,16 @@ def test_graph_finds_most_neighbours(spark):
     assert hits >= 0.9 * 350
     assert graph_search.nearest_neighbours(vectors.limit(0), F.lit(True)).count() == 0
     assert graph_search.nearest_neighbours(vectors.where("id < 3"), F.col("id") == 0).count() == 2
+
+
+def test_blocks_meet_in_every_partition(spark, monkeypatch):
+    monkeypatch.setattr(bit_sliced_search, "BLOCK_ROWS", 100)
+    monkeypatch.setattr(bit_sliced_search, "QUERY_ROWS", 10)
+    monkeypatch.setattr(graph_search, "SHARD_ROWS", 100)
+    monkeypatch.setattr(graph_search, "QUERY_ROWS", 10)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        test_inner_products_are_exact(spark)
+        test_graph_finds_most_neighbours(spark)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
