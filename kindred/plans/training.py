@@ -152,12 +152,15 @@ def compare_rating_rules(spark: SparkSession, tables_dir: str, log_dir: str | No
     winner = _winner(_search(spark, t, coded, log_dir))
     rows = []
     for rules in ("coded", "documented"):
-        inputs = coded if rules == "coded" else search_inputs(journey, catalog, rules)
-        train_cells = inputs.cells.where(F.col("train") & (F.col("rating") > 0))
-        factors = _refit(SearchInputs(inputs.run, inputs.split, train_cells), winner)
-        items, visitors = tr.model_tables(factors, inputs.run.catalog, inputs.run.clients)
-        _, _, summary = ev.evaluate_factors(visitors, items, inputs.split)
-        map5 = summary.first()["map5"]
+        if rules == "coded":  # the search has scored exactly this fit
+            inputs, map5 = coded, winner["map5"]
+        else:
+            inputs = search_inputs(journey, catalog, rules)
+            train_cells = inputs.cells.where(F.col("train") & (F.col("rating") > 0))
+            factors = _refit(SearchInputs(inputs.run, inputs.split, train_cells), winner)
+            items, visitors = tr.model_tables(factors, inputs.run.catalog, inputs.run.clients)
+            _, _, summary = ev.evaluate_factors(visitors, items, inputs.split)
+            map5 = summary.first()["map5"]
         pairs = inputs.run.rated.count()
         test_clients = (
             inputs.split.where(~F.col("train") & (F.col("rating") > 0)).select("clientId").distinct().count()
