@@ -173,3 +173,43 @@ def related_coverage_by_category(
             "requests_found"
         ),
     )
+
+
+def published_list_changes(lists: DataFrame, old_run: str | None, new_run: str | None) -> DataFrame:
+    """How each SKU's related products changed between two published runs.
+
+    ``lists`` holds ``list_id, run_id, sku, related_skus``; of several lists of one run
+    and SKU the one with the largest ``list_id`` counts. Products are compared as sets
+    without nulls, and a missing list counts as empty. Returns ``sku, in_old, in_new,
+    kept, added, removed`` for every SKU with a list in either run.
+    """
+
+    def of_run(run):
+        return F.col("run_id").eqNullSafe(F.lit(run)) & F.col("run_id").isNotNull()
+
+    def products(run):
+        latest = F.max_by(F.when(of_run(run), F.coalesce("related_skus", F.array().cast("array<string>"))),
+                          F.when(of_run(run), F.col("list_id")))
+        return F.array_distinct(F.array_compact(F.coalesce(latest, F.array().cast("array<string>"))))
+
+    def changes(a, b):
+        return F.size(F.array_except(a, b)).cast("bigint")
+
+    return (
+        lists.where(of_run(old_run) | of_run(new_run))
+        .groupBy("sku")
+        .agg(
+            F.max(of_run(old_run)).alias("in_old"),
+            F.max(of_run(new_run)).alias("in_new"),
+            products(old_run).alias("old"),
+            products(new_run).alias("new"),
+        )
+        .select(
+            "sku",
+            "in_old",
+            "in_new",
+            F.size(F.array_intersect("old", "new")).cast("bigint").alias("kept"),
+            changes("new", "old").alias("added"),
+            changes("old", "new").alias("removed"),
+        )
+    )

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kindred.operators import quality
+from kindred.operators.publishing import published_list_changes
 from kindred.sources.tables import Tables
 from kindred.workspace import scratch_path
 
@@ -29,3 +31,16 @@ def journey_quarantine(
         side_table
     )
     return spark.read.parquet(side_table).select("seq", "reason")
+
+
+def snapshot_diff(
+    spark: SparkSession, tables_dir: str, old_run: str | None = None, new_run: str | None = None
+) -> DataFrame:
+    """Changes of each SKU's related products between two published runs, by default
+    the two latest, to spot an unstable retrain before it ships."""
+    lists = Tables(spark, tables_dir).published_lists()
+    if old_run is None or new_run is None:
+        runs = lists.where(F.col("run_id").isNotNull()).select("run_id").distinct()
+        latest = [r.run_id for r in runs.orderBy(F.desc("run_id")).limit(2).collect()] + [None, None]
+        new_run, old_run = new_run or latest[0], old_run or latest[1]
+    return published_list_changes(lists, old_run, new_run)

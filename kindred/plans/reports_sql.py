@@ -54,3 +54,30 @@ WHERE reason IS NOT NULL
 LANDED_JOURNEY_SQL = """
 SELECT seq, clientId, eventType, eventData, dateHourMinute, received_at FROM journey
 """
+
+# Related products kept, added and removed between the two latest published runs.
+SNAPSHOT_DIFF_SQL = """
+WITH runs AS (
+    SELECT run_id, row_number() OVER (ORDER BY run_id DESC) AS age
+    FROM (SELECT DISTINCT run_id FROM published_lists WHERE run_id IS NOT NULL)
+), latest AS (
+    SELECT age, sku, related_skus
+    FROM published_lists JOIN runs USING (run_id)
+    WHERE age <= 2
+    QUALIFY row_number() OVER (PARTITION BY run_id, sku ORDER BY list_id DESC) = 1
+), products AS (
+    SELECT DISTINCT age, sku, unnest(related_skus) AS product FROM latest
+), sides AS (
+    SELECT sku, product, bool_or(age = 2) AS was, bool_or(age = 1) AS now
+    FROM products WHERE product IS NOT NULL GROUP BY ALL
+), changes AS (
+    SELECT sku, count(*) FILTER (was AND now) AS kept, count(*) FILTER (NOT was) AS added,
+           count(*) FILTER (NOT now) AS removed
+    FROM sides GROUP BY sku
+), skus AS (
+    SELECT sku, bool_or(age = 2) AS in_old, bool_or(age = 1) AS in_new FROM latest GROUP BY sku
+)
+SELECT s.sku, in_old, in_new, coalesce(kept, 0) AS kept, coalesce(added, 0) AS added,
+       coalesce(removed, 0) AS removed
+FROM skus s LEFT JOIN changes c ON s.sku IS NOT DISTINCT FROM c.sku
+"""

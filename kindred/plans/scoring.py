@@ -211,9 +211,8 @@ def publish_run_snapshot(
     snapshots.record_run(spark, snapshots_dir, run_id, run_date)
     counts = [
         snapshots.read_artifact(spark, snapshots_dir, artifact, run_id)
-        .groupBy("run_id")
         .agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
-        .select("run_id", F.lit(artifact).alias("artifact"), "row_count")
+        .select(F.lit(run_id).alias("run_id"), F.lit(artifact).alias("artifact"), "row_count")
         for artifact in ("catalog", "related_items")
     ]
     return counts[0].unionByName(counts[1])

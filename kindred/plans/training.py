@@ -23,7 +23,7 @@ from kindred.operators import training as tr
 from kindred.plans.preparation import PreparedRun, prepare_run
 from kindred.sources import model_store, related_json, snapshots
 from kindred.sources.tables import Tables
-from kindred.workspace import scratch_path, stable_path
+from kindred.workspace import materialize, scratch_path, stable_path
 
 SPLIT_SEED = "42"
 FIT_SEED = 42
@@ -65,6 +65,15 @@ def _search(spark: SparkSession, t: Tables, inputs: SearchInputs, log_dir: str |
     )
 
 
+def draw_search_trials(
+    spark: SparkSession, tables_dir: str, n: int = 15, seed: int = 42, out_path: str | None = None
+) -> DataFrame:
+    """Draw ``n`` further settings for the random search and store them in
+    ``out_path`` in the form of ``search_trials``, numbered after its largest trial."""
+    last = Tables(spark, tables_dir).trials().agg(F.max("trial")).first()[0]
+    return materialize(search.draw_trials(spark, n, seed, (last or 0) + 1), out_path)
+
+
 def random_search(spark: SparkSession, tables_dir: str, log_dir: str | None = None) -> DataFrame:
     """MAP@5 of every search_trials setting on one shared split."""
     t = Tables(spark, tables_dir)

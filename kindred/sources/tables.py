@@ -169,6 +169,18 @@ def read_trials(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_published_lists(spark: SparkSession, path: str) -> DataFrame:
+    """The related-products lists of the runs kept so far, one row per run and SKU."""
+    raw = spark.read.parquet(path)
+    require_columns(raw, ("list_id", "run_id", "sku", "related_skus"), "published lists")
+    return raw.select(
+        F.col("list_id").cast("bigint").alias("list_id"),
+        F.col("run_id").cast("string").alias("run_id"),
+        F.col("sku").cast("string").alias("sku"),
+        F.col("related_skus").cast("array<string>").alias("related_skus"),
+    )
+
+
 def read_item_factors(spark: SparkSession, path: str) -> DataFrame:
     """Saved item factors: ``product_int_id bigint, sku string, features array<float>``."""
     raw = spark.read.parquet(path)
@@ -216,6 +228,9 @@ class Tables:
     def trials(self) -> DataFrame:
         return read_trials(self.spark, self.path("search_trials"))
 
+    def published_lists(self) -> DataFrame:
+        return read_published_lists(self.spark, self.path("published_lists"))
+
     def item_factors(self) -> DataFrame:
         return read_item_factors(self.spark, self.path("item_factors"))
 

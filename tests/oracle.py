@@ -17,6 +17,7 @@ TABLES = (
     "search_trials",
     "item_factors",
     "client_factors",
+    "published_lists",
 )
 
 
