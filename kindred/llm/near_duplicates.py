@@ -14,6 +14,10 @@
    labelled by their smallest id.
 5. Buckets whose members are still in several groups elect another centre, until
    a round links nothing more.
+6. Buckets that still hold several groups are settled exactly. Two sets this similar
+   share one of their rarest shingles (the prefix filter of similarity joins), so
+   members of different groups that do are compared. Texts that only have a common
+   passage in common share none and make no pairs.
 """
 
 from __future__ import annotations
@@ -137,20 +141,27 @@ def near_duplicate_groups(
 
     labels = placed.select("id", F.col("id").alias("label")).distinct()
     sets = materialize(_full_sets(rows.join(rank.select("id"), "id", "left_semi"), words_per_shingle).dropDuplicates(["id"]))
-    links = compared = None
+    links = compared = rarest = None
     while True:
-        pairs = _star_pairs(placed, labels, compared is None, similarity_percent)
+        if rarest is None:
+            pairs = _star_pairs(placed, labels, compared is None, similarity_percent)
+        else:
+            pairs = _rare_pairs(rarest, labels, similarity_percent)
         if compared is not None:
             pairs = pairs.join(compared, ["a", "b"], "left_anti")
         checked = materialize(_confirm(pairs, sets, similarity_percent))
+        compared = checked.select("a", "b") if compared is None else compared.union(checked.select("a", "b"))
         new = checked.where("linked").select("a", "b")
-        if new.isEmpty():
+        linked = not new.isEmpty()
+        if linked:
+            links = new if links is None else links.union(new)
+            found = smallest_reachable(links)
+            labels = placed.select("id").distinct().join(found, "id", "left").select("id", F.coalesce("label", "id").alias("label"))
+            labels = materialize(labels)
+        if rarest is not None:
             break
-        links = new if links is None else links.union(new)
-        compared = checked.select("a", "b") if compared is None else compared.union(checked.select("a", "b"))
-        found = smallest_reachable(links)
-        labels = placed.select("id").distinct().join(found, "id", "left").select("id", F.coalesce("label", "id").alias("label"))
-        labels = materialize(labels)
+        if not linked:
+            rarest = materialize(_rarest_shingles(sets, _in_open_buckets(placed, labels), similarity_percent))
     classes = classes.join(labels.withColumnRenamed("id", "first_id"), "first_id", "left")
     return one_per_id.join(classes, ["set_hash", "n_shingles"], "left").select(
         "id", "n_shingles", F.coalesce("label", "first_id", "id").alias("component_id")
@@ -173,6 +184,38 @@ def _star_pairs(placed: DataFrame, labels: DataFrame, first: bool, percent: int)
     return apart.select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
 
 
+def _in_open_buckets(placed: DataFrame, labels: DataFrame) -> DataFrame:
+    """Ids in buckets whose members belong to several groups."""
+    groups = placed.join(labels, "id").groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"))
+    return placed.join(groups.where("low < high"), "bucket", "left_semi").select("id").distinct()
+
+
+def _rarest_shingles(sets: DataFrame, ids: DataFrame, percent: int) -> DataFrame:
+    """For each of ``ids``, so many of its rarest shingles (column ``bucket``) that
+    two sets of the wanted similarity have one in common. ``left`` counts the set's
+    shingles from that one on, in the order of rarity."""
+    held = sets.join(ids, "id", "left_semi").select("id", F.size("shingles").alias("n_shingles"), F.explode("shingles").alias("bucket"))
+    common = held.groupBy("bucket").agg(F.count("*").alias("texts"))
+    by_text = held.join(common, "bucket").groupBy("id", "n_shingles").agg(F.sort_array(F.collect_list(F.struct("texts", "bucket"))).alias("rare"))
+    needed = F.col("n_shingles") - F.ceil(F.col("n_shingles") * percent / 100) + 1
+    rare = by_text.select("id", "n_shingles", F.posexplode(F.slice("rare", F.lit(1), needed.cast("int"))).alias("at", "s"))
+    return rare.where("s.texts > 1").select("id", "n_shingles", "s.bucket", (F.col("n_shingles") - F.col("at")).alias("left"))
+
+
+def _rare_pairs(rarest: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a < b) in different groups that share a rare shingle and have enough
+    shingles left from their first common one on. One of each pair is outside the
+    largest group with that shingle, so only those members are joined with the rest."""
+    rows = rarest.join(labels, "id").select("bucket", "id", "label", "n_shingles", "left")
+    groups = rows.groupBy("bucket", "label").agg(F.count("*").alias("held"))
+    largest = groups.groupBy("bucket").agg(F.max(F.struct("held", "label")).alias("top"), F.count("*").alias("groups")).where("groups > 1")
+    rows = rows.join(largest.select("bucket", F.col("top.label").alias("main")), "bucket")
+    strangers = rows.where("label != main").select("bucket", F.col("id").alias("other"), F.col("label").alias("of"), F.col("n_shingles").alias("size"), F.col("left").alias("remain"))
+    apart = rows.join(strangers, "bucket").where("label != of and (label = main or id < other)")
+    apart = apart.where((100 + percent) * F.least("left", "remain") >= percent * (F.col("size") + F.col("n_shingles")))
+    return apart.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+
+
 def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     a = sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a"))
     b = sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b"))

@@ -74,6 +74,23 @@ def test_near_duplicates_match_all_pairs(documents, size):
     assert len(set(groups.values())) < len(groups) - 20
 
 
+def test_links_beside_a_buckets_centre_are_found(spark):
+    """Variants of one made-up text, most of them just too far apart to be linked, so
+    that linked pairs stand in buckets whose centre is linked with neither."""
+    rng = random.Random(11)
+    base = [f"w{i}" for i in range(240)]
+    rows = []
+    for i in range(90):
+        words = list(base)
+        for at in rng.sample(range(240), 5 if i % 3 else 4):
+            words[at] = f"v{i}x{at}"
+        rows.append((i + 1, " ".join(words), None, None, 0, ""))
+    sizes, groups = linked_groups(rows, 4)
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, SCHEMA), words_per_shingle=4).collect()
+    assert 5 < len(set(groups.values())) < 85
+    assert {r["id"]: r["component_id"] for r in found} == groups
+
+
 def test_near_duplicates_of_odd_tables(spark, empty):
     assert near_duplicates.near_duplicate_groups(empty).count() == 0
     rows = spark.createDataFrame([(None, "a b c", None, None, 0, ""), (2, "a b c", None, None, 0, ""), (2, "a b c", None, None, 0, ""), (1, "A  b c", None, None, 0, "")], SCHEMA)
