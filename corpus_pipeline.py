@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kindred.llm import queries
-from kindred.llm.line_dedup import drop_boilerplate_lines
+from kindred.llm import line_dedup, queries
 from kindred.llm.mixing import mix_sources
 from kindred.llm.near_duplicates import near_duplicate_groups
 from kindred.llm.quality import fit_quality_model, score_quality
@@ -28,8 +27,8 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Take out lines that stand in more than a tenth of a source's documents."""
-    return drop_boilerplate_lines(docs, "source").withColumn("n_chars", F.length("text").cast("long"))
+    """Take out lines that stand in more than a tenth of a source's different texts."""
+    return line_dedup.drop_repeated_lines(docs, "source").withColumn("n_chars", F.length("text").cast("long"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -58,3 +58,41 @@ def drop_boilerplate_lines(
     kept = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("lines", F.xxhash64(F.trim(line))) | (F.trim(line) == ""))
     rows = rows.select("page", F.when(F.col("lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("left"))
     return rows.select(*[F.col("left" if c == text_column else f"page.`{c}`").alias(c) for c in pages.columns])
+
+
+def drop_repeated_lines(
+    documents: DataFrame,
+    site_column: str,
+    text_column: str = "text",
+    most_share: float = 0.1,
+    least_texts: int = 5,
+    least_left: float = 0.2,
+) -> DataFrame:
+    """Return ``documents`` with the same columns and rows; the text loses every line
+    that stands in more than ``most_share`` of its site's different texts, and in
+    ``least_texts`` at least.
+
+    For collections whose near duplicates are removed afterwards: copies of a text
+    count once, so that they do not make its lines look like boilerplate. A text of
+    which less than ``least_left`` would stay, in characters, is one of many near
+    copies or nothing but boilerplate. It stays whole, so that one copy can be kept.
+
+    Only line keys and counts are shuffled, and the documents themselves once if
+    too many texts lose lines for the list of these to be sent to all workers.
+    """
+    site = F.coalesce(F.xxhash64(F.lit(1), F.col(site_column).cast("string")), F.lit(0))
+    text = F.col(text_column)
+    keys = F.array_distinct(F.array_compact(F.coalesce(_line_keys(text), F.array().cast("array<bigint>"))))
+    texts = materialize(documents.select(site.alias("site"), F.xxhash64(text).alias("text_key"), keys.alias("lines")).dropDuplicates(["site", "text_key"]))
+    lines = texts.select("site", "text_key", F.explode("lines").alias("line"))
+    total = texts.groupBy("site").agg(F.count("*").alias("texts"))
+    held = lines.groupBy("site", "line").agg(F.count("*").alias("held")).where(F.col("held") >= least_texts)
+    common = materialize(held.join(total, "site").where(F.col("held") > most_share * F.col("texts")).select("site", "line"))
+    lost = materialize(lines.join(common, ["site", "line"]).groupBy("site", "text_key").agg(F.collect_set("line").alias("lines")))
+
+    whole = F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("document")
+    rows = documents.select(whole, site.alias("site"), F.xxhash64(text).alias("text_key"), text.alias("text")).join(lost, ["site", "text_key"], "left")
+    kept = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("lines", F.xxhash64(F.trim(line))) | (F.trim(line) == ""))
+    rows = rows.select("document", "text", F.when(F.col("lines").isNotNull(), F.array_join(kept, "\n")).alias("left"))
+    left = F.when(F.length(F.trim("left")) >= least_left * F.length("text"), F.col("left")).otherwise(F.col("text"))
+    return rows.select(*[(left if c == text_column else F.col(f"document.`{c}`")).alias(c) for c in documents.columns])

@@ -16,3 +16,17 @@ def test_stages_hand_on_documents(spark, sf0001):
     assert 200 > sizes[0] == sizes[1] > sizes[2] > 100
     packed = corpus_pipeline.pack_sequences(spark, documents, sf0001)
     assert packed.where("start = 0").count() == documents.count()
+
+
+def test_copies_of_a_text_leave_one_whole(spark, sf0001):
+    """Made-up texts: one stands in a third of its source, another in near copies."""
+    clean = "\n".join(f"line {i} of a clean text that many people copied" for i in range(12))
+    near = "\n".join(f"part {i} of a longer story that was told again and again" for i in range(30))
+    texts = [clean] * 20 + [f"{near}\nteller {i}" for i in range(20)] + [f"text {i} says thing {i * i} on its own\nall rights reserved" for i in range(20)]
+    documents = spark.createDataFrame([(i, x, "en", "site", len(x)) for i, x in enumerate(texts)], "doc_id long, text string, lang string, source string, n_chars long")
+    lines = corpus_pipeline.materialize(corpus_pipeline.drop_repeated_lines(spark, documents, sf0001))
+    left = {r["doc_id"]: r["text"] for r in lines.collect()}
+    assert [left[i] for i in range(40)] == texts[:40]
+    assert [left[i] for i in range(40, 60)] == [x.split("\n")[0] for x in texts[40:]]
+    kept = {r["doc_id"]: r["text"] for r in corpus_pipeline.keep_one_of_each_group(spark, lines, sf0001).collect()}
+    assert kept[0] == clean and kept[20] == texts[20] and not set(kept) & {*range(1, 20), *range(21, 40)}
