@@ -27,7 +27,8 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Take out lines that stand in more than a tenth of a source's different texts."""
+    """Take out lines that stand in more than a tenth of a source's different texts,
+    and long ones that stand in several texts of any source."""
     return line_dedup.drop_repeated_lines(docs, "source").withColumn("n_chars", F.length("text").cast("long"))
 
 

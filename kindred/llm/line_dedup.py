@@ -7,6 +7,8 @@ pages that hold it, divided by all pages of the site.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -67,11 +69,17 @@ def drop_repeated_lines(
     most_share: float = 0.1,
     least_texts: int = 5,
     least_left: float = 0.2,
+    long_line: int = 60,
 ) -> DataFrame:
     """Return ``documents`` with the same columns and rows; the text loses every line
     that stands in more than ``most_share`` of its site's different texts, and in
     ``least_texts`` at least.
 
+    A line of ``long_line`` characters or more is hardly repeated by chance. It goes
+    when ``least_texts`` different texts of all sites together hold it, whatever
+    their share, so that a passage spread over many sites is found in a table of any
+    size.
+
     For collections whose near duplicates are removed afterwards: copies of a text
     count once, so that they do not make its lines look like boilerplate. A text of
     which less than ``least_left`` would stay, in characters, is one of many near
@@ -82,13 +90,23 @@ def drop_repeated_lines(
     """
     site = F.coalesce(F.xxhash64(F.lit(1), F.col(site_column).cast("string")), F.lit(0))
     text = F.col(text_column)
-    keys = F.array_distinct(F.array_compact(F.coalesce(_line_keys(text), F.array().cast("array<bigint>"))))
-    texts = materialize(documents.select(site.alias("site"), F.xxhash64(text).alias("text_key"), keys.alias("lines")).dropDuplicates(["site", "text_key"]))
-    lines = texts.select("site", "text_key", F.explode("lines").alias("line"))
+
+    def keys(wanted: Callable[[Column], Column]) -> Column:
+        lines = F.filter(F.split(text, "\n"), lambda line: (F.trim(line) != "") & wanted(F.length(F.trim(line))))
+        return F.array_distinct(F.transform(F.coalesce(lines, F.array().cast("array<string>")), lambda line: F.xxhash64(F.trim(line))))
+
+    short, long = keys(lambda length: length < long_line), keys(lambda length: length >= long_line)
+    texts = documents.select(site.alias("site"), F.xxhash64(text).alias("text_key"), short.alias("short"), long.alias("long"))
+    texts = materialize(texts.dropDuplicates(["site", "text_key"]))
     total = texts.groupBy("site").agg(F.count("*").alias("texts"))
-    held = lines.groupBy("site", "line").agg(F.count("*").alias("held")).where(F.col("held") >= least_texts)
+    short = texts.select("site", "text_key", F.explode("short").alias("line"))
+    held = short.groupBy("site", "line").agg(F.count("*").alias("held")).where(F.col("held") >= least_texts)
     common = materialize(held.join(total, "site").where(F.col("held") > most_share * F.col("texts")).select("site", "line"))
-    lost = materialize(lines.join(common, ["site", "line"]).groupBy("site", "text_key").agg(F.collect_set("line").alias("lines")))
+    long = texts.select("site", "text_key", F.explode("long").alias("line"))
+    spread = long.select("text_key", "line").distinct().groupBy("line").agg(F.count("*").alias("held"))
+    spread = materialize(spread.where(F.col("held") >= least_texts).select("line"))
+    lost = short.join(common, ["site", "line"]).unionByName(long.join(spread, "line"))
+    lost = materialize(lost.groupBy("site", "text_key").agg(F.collect_set("line").alias("lines")))
 
     whole = F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("document")
     rows = documents.select(whole, site.alias("site"), F.xxhash64(text).alias("text_key"), text.alias("text")).join(lost, ["site", "text_key"], "left")

@@ -30,3 +30,14 @@ def test_copies_of_a_text_leave_one_whole(spark, sf0001):
     assert [left[i] for i in range(40, 60)] == [x.split("\n")[0] for x in texts[40:]]
     kept = {r["doc_id"]: r["text"] for r in corpus_pipeline.keep_one_of_each_group(spark, lines, sf0001).collect()}
     assert kept[0] == clean and kept[20] == texts[20] and not set(kept) & {*range(1, 20), *range(21, 40)}
+
+
+def test_long_passages_go_from_all_sources(spark, sf0001):
+    """Made-up texts: a passage of 60 words stands in one of a source's 20 texts, a
+    short greeting too."""
+    passage = " ".join(f"word{i}" for i in range(60))
+    own = [f"text {i} tells of {i * i} things\nand of {i * 7} more that nobody else has seen" * 9 for i in range(200)]
+    texts = [f"{x}\n{passage}\nGood morning" if i % 20 == 0 else x for i, x in enumerate(own)]
+    documents = spark.createDataFrame([(i, x, "en", f"site {i // 20}", len(x)) for i, x in enumerate(texts)], "doc_id long, text string, lang string, source string, n_chars long")
+    left = {r["doc_id"]: r["text"] for r in corpus_pipeline.drop_repeated_lines(spark, documents, sf0001).collect()}
+    assert left == {i: f"{x}\nGood morning" if i % 20 == 0 else x for i, x in enumerate(own)}
