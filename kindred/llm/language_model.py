@@ -3,7 +3,9 @@
 Counts of words and word pairs are kept in a log-frequency Bloom filter: a count of
 level q is stored as the q elements (n-gram, 1) ... (n-gram, q), and read back by
 probing one level after the other until one is missing. The filter goes to all
-workers. The probability of a word mixes the share of its pair in the counts of the
+workers, in portions of bounded size if it is large: each pass over the texts then
+notes the levels that its portion holds, and the scores follow from all of them. The
+probability of a word mixes the share of its pair in the counts of the
 word before it with its own share; words that the corpus lacks share the mass of
 the words seen once.
 
@@ -17,11 +19,13 @@ workers in shards of bounded size, one pass over the texts for each.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,8 +36,7 @@ PART_CHARACTERS = 16_000_000
 COUNT_BYTES = 24 << 20
 PROBES = 6
 LEVEL = 2**0.5
-PAIR_LEAST = 2
-MOST_FILTER_BYTES = 512 << 20
+PORTION_BYTES = 512 << 20
 SHARD_WORDS = 8_000_000
 PAIR_TRUST = 2.0
 TEXT_END = np.uint64(0x2545F4914F6CDD1D)
@@ -57,14 +60,14 @@ def pair_hashes(tokens: np.ndarray) -> np.ndarray:
     return mix(mix(before) + tokens)
 
 
-def level_of(counts: np.ndarray, least: int) -> np.ndarray:
-    """Levels from 1 for counts of at least ``least``."""
-    return 1 + np.floor(np.log(counts / least) / np.log(LEVEL) + 1e-9).astype(np.int64)
+def level_of(counts: np.ndarray) -> np.ndarray:
+    """Levels from 1 for counts from 1."""
+    return 1 + np.floor(np.log(counts) / np.log(LEVEL) + 1e-9).astype(np.int64)
 
 
-def count_at(levels: np.ndarray, least: int) -> np.ndarray:
+def count_at(levels: np.ndarray) -> np.ndarray:
     """A count for each level; 0 for level 0."""
-    return np.where(levels > 0, least * LEVEL ** (levels - 1.0), 0.0)
+    return np.where(levels > 0, LEVEL ** (levels - 1.0), 0.0)
 
 
 def _bits(hashes: np.ndarray, level: int, probe: int, size: np.ndarray | int) -> np.ndarray:
@@ -154,7 +157,7 @@ def filter_key(hashes: np.ndarray, kind: int, parts: int) -> np.ndarray:
     return (hashes // np.uint64(parts) & np.uint64((1 << 40) - 1)) * np.uint64(2 * parts) + np.uint64((kind - 1) * parts) + hashes % np.uint64(parts)
 
 
-def _merge_part(parts: int, most_bytes: int):
+def _merge_part(parts: int):
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         part, out, kept = int(rows["part"].iloc[0]), {}, []
         for kind in (1, 2):
@@ -166,25 +169,19 @@ def _merge_part(parts: int, most_bytes: int):
             first = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]])) if len(hashes) else np.empty(0, int)
             hashes, counts = hashes[first], np.add.reduceat(counts, first) if len(first) else counts
             whole = hashes * np.uint64(parts) + np.uint64(part)
+            levels = level_of(counts)
             if kind == 1:
-                levels = level_of(counts, 1)
-                out = {"part": part, "words": whole.tobytes(), "counts": counts.tobytes(), "size": len(counts), "tokens": counts.sum(), "once": (counts == 1).sum(), "mass": count_at(levels, 1).sum()}
-            else:
-                whole, counts = whole[counts >= PAIR_LEAST], counts[counts >= PAIR_LEAST]
-                levels = level_of(counts, PAIR_LEAST)
+                out = {"part": part, "words": whole.tobytes(), "counts": counts.tobytes(), "size": len(counts), "tokens": counts.sum(), "once": (counts == 1).sum(), "mass": count_at(levels).sum()}
             kept.append((filter_key(whole, kind, parts), levels))
-        room = most_bytes * 8 * np.log(2) / PROBES - kept[0][1].sum()
-        keys, levels = kept[1]
-        least = next(q for q in range(1, 200) if levels[levels >= q].sum() <= room or q > levels.max(initial=0))
-        keys, levels = keys[levels >= least], levels[levels >= least]
-        out["filter"] = build_segment(np.concatenate([kept[0][0], keys]), np.concatenate([kept[0][1], levels])).tobytes()
+        keys, levels = map(np.concatenate, zip(*kept))
+        out["filter"] = build_segment(keys, levels).tobytes()
         return pd.DataFrame([out])
 
     return run
 
 
 def score_documents(
-    documents: DataFrame, training: DataFrame, id_column: str = "doc_id", text_column: str = "text", most_filter_bytes: int = MOST_FILTER_BYTES
+    documents: DataFrame, training: DataFrame, id_column: str = "doc_id", text_column: str = "text", portion_bytes: int = PORTION_BYTES
 ) -> DataFrame:
     """Score all ``documents`` by what the texts of ``training`` contain.
 
@@ -194,21 +191,27 @@ def score_documents(
     empty: their one token is the end. Rows equal in id and text give one row. Without
     training texts both scores are 0.
 
-    The filter grows with the corpus up to ``most_filter_bytes``; beyond that it
-    leaves out the rarest pairs, never words.
+    The filter grows with the corpus and holds every word and pair. Workers get about
+    ``portion_bytes`` of it at a time, with one pass over the texts for each portion;
+    the scores do not depend on that size.
     """
     spark = documents.sparkSession
     rows = training.select(F.lit(0).alias("id"), F.col(text_column).cast("string").alias("text"))
     parts = 8 + int((rows.agg(F.sum(F.length("text"))).first()[0] or 0) // PART_CHARACTERS)
     schema = "part long, words binary, counts binary, size long, tokens long, once long, mass double, filter binary"
-    model = materialize(_count(rows, parts).groupBy("part").applyInPandas(_merge_part(parts, most_filter_bytes // parts), schema))
+    model = materialize(_count(rows, parts).groupBy("part").applyInPandas(_merge_part(parts), schema))
     sums = model.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("tokens", "size", "once", "mass")]).first()
     totals = Totals(*sums)
-    segments = {r["part"]: np.frombuffer(r["filter"], np.uint8) for r in model.select("part", "filter").collect()}
-    segments = [segments.get(p, np.zeros(8, np.uint8)) for p in range(parts)]
-    counts = spark.sparkContext.broadcast(CountFilter(np.concatenate(segments), np.cumsum([0, *map(len, segments)])))
+    portions = -(-(model.agg(F.sum(F.length("filter"))).first()[0] or 0) // portion_bytes) or 1
+
+    def portion(k: int) -> Broadcast:
+        rows = model.where(F.col("part") % portions == k).select("part", "filter").collect()
+        held = {r["part"]: np.frombuffer(r["filter"], np.uint8) for r in rows}
+        segments = [held.get(p, np.zeros(8, np.uint8)) for p in range(parts)]
+        return spark.sparkContext.broadcast(CountFilter(np.concatenate(segments), np.cumsum([0, *map(len, segments)])))
 
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
+    counts = portion(0) if portions == 1 else None
     shards, passes = -(-totals.words // SHARD_WORDS) or 1, []
     for shard in range(shards):
         held = model.where(F.col("part") % shards == shard).select("words", "counts").collect()
@@ -221,7 +224,16 @@ def score_documents(
     for more in passes[1:]:
         scored = scored.union(more)
     whole = [(F.sum(c) * shards / F.count("*")).cast(t).alias(c) for c, t in (("n_tokens", "long"), ("n_known", "long"), ("base_score", "double"), ("score", "double"))]
-    return scored.groupBy("id", "text_key").agg(*whole).select("id", "n_tokens", "n_known", F.lit(totals.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+    scored = scored.groupBy("id", "text_key").agg(*whole)
+    if portions > 1:
+        levels = []
+        for k in range(portions):
+            counts = portion(k)
+            levels.append(materialize(_level_pass(texts, counts, parts)))
+            counts.destroy()
+        scored = scored.union(_score_levels(reduce(DataFrame.union, levels), totals))
+        scored = scored.groupBy("id", "text_key").agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")])
+    return scored.select("id", "n_tokens", "n_known", F.lit(totals.tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def _score_pass(texts: DataFrame, table, counts, totals: Totals, parts: int, shards: int, shard: int) -> DataFrame:
@@ -234,7 +246,7 @@ def _score_pass(texts: DataFrame, table, counts, totals: Totals, parts: int, sha
             place = np.minimum(np.searchsorted(words, distinct), max(0, len(words) - 1))
             held = np.where(words[place] == distinct, known[place], 0) if len(words) else np.zeros(len(distinct))
             base = np.where(own, np.log10((held + 0.5) / (totals.tokens + 0.5 * (totals.words + 1))), 0.0)
-            score = token_scores(tokens, distinct, at, counts.value, totals, parts) if counts and totals.tokens else np.zeros(len(tokens))
+            score = token_scores(*token_levels(tokens, distinct, at, counts.value, parts), totals) if counts and totals.tokens else np.zeros(len(tokens))
             columns = [np.diff(starts) * (shard == 0), *(np.add.reduceat(x, starts[:-1]) for x in ((held > 0)[at].astype(np.int64), base[at] * (totals.tokens > 0), score))]
             yield pa.RecordBatch.from_arrays([part.column(0), part.column(2), *map(pa.array, columns)], names=["id", "text_key", "n_tokens", "n_known", "base_score", "score"])
 
@@ -242,15 +254,57 @@ def _score_pass(texts: DataFrame, table, counts, totals: Totals, parts: int, sha
     return rows.mapInArrow(run, "id long, text_key long, n_tokens long, n_known long, base_score double, score double")
 
 
-def token_scores(tokens: np.ndarray, distinct: np.ndarray, at: np.ndarray, counts: CountFilter, totals: Totals, parts: int) -> np.ndarray:
-    """The model's log10 probability of each token after the one before it."""
-    alone = count_at(counts.levels(filter_key(distinct, 1, parts)), 1)
+def _level_pass(texts: DataFrame, counts: Broadcast, parts: int) -> DataFrame:
+    """The levels that one portion of the filter holds: for each text a byte for every
+    token, then one for every pair."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches, 1):
+            tokens, starts = token_hashes(part.column(1))
+            distinct, at = np.unique(tokens, return_inverse=True)
+            words = counts.value.levels(filter_key(distinct, 1, parts))[at].astype(np.uint8)
+            pairs = counts.value.levels(filter_key(pair_hashes(tokens), 2, parts)).astype(np.uint8)
+            levels = [words[a:b].tobytes() + pairs[a:b].tobytes() for a, b in zip(starts[:-1], starts[1:])]
+            yield pa.RecordBatch.from_arrays([part.column(0), part.column(2), pa.array(levels, pa.binary())], names=["id", "text_key", "levels"])
+
+    return texts.withColumn("text_key", F.xxhash64("text")).mapInArrow(run, "id long, text_key long, levels binary")
+
+
+def _score_levels(levels: DataFrame, totals: Totals) -> DataFrame:
+    """Scores from the levels of all portions. Each n-gram is in one of them, so the
+    highest level is its own."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = []
+            for held in batch.column(2):
+                both = np.max([np.frombuffer(x.as_buffer(), np.uint8) for x in held.values], axis=0)
+                scores.append(token_scores(*both.astype(np.int64).reshape(2, -1), totals).sum())
+            none = np.zeros(len(scores), np.int64)
+            columns = [none, none, none.astype(float), np.array(scores, float)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *map(pa.array, columns)], names=["id", "text_key", "n_tokens", "n_known", "base_score", "score"])
+
+    rows = levels.groupBy("id", "text_key").agg(F.collect_set("levels").alias("levels"))
+    return rows.mapInArrow(run, "id long, text_key long, n_tokens long, n_known long, base_score double, score double")
+
+
+def token_levels(tokens: np.ndarray, distinct: np.ndarray, at: np.ndarray, counts: CountFilter, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The levels of each token and of its pair with the one before it. Pairs with an
+    unknown word are not looked up."""
+    words = counts.levels(filter_key(distinct, 1, parts))[at]
+    pairs = np.zeros(len(tokens), np.int64)
+    likely = np.flatnonzero((np.roll(words, 1) > 0) & (words > 0))
+    pairs[likely] = counts.levels(filter_key(pair_hashes(tokens)[likely], 2, parts))
+    return words, pairs
+
+
+def token_scores(words: np.ndarray, pairs: np.ndarray, totals: Totals) -> np.ndarray:
+    """The model's log10 probability of each token after the one before it, from their
+    levels. The last token is an end, which also stands before the first."""
+    alone = count_at(words)
     unseen = (totals.once + 0.5) / (totals.tokens + 1)
     share = np.where(alone > 0, (1 - unseen) * alone / totals.mass, unseen)
-    end = alone[np.searchsorted(distinct, TEXT_END)]
-    before = np.concatenate([[end], alone[at[:-1]]])
-    pair = np.zeros(len(tokens))
-    likely = np.flatnonzero((before >= PAIR_LEAST) & (alone[at] >= PAIR_LEAST))
-    pair[likely] = count_at(counts.levels(filter_key(pair_hashes(tokens)[likely], 2, parts)), PAIR_LEAST)
+    before = np.roll(alone, 1)
+    pair = np.where((before > 0) & (alone > 0), count_at(pairs), 0.0)
     trust = before / (before + PAIR_TRUST) * 0.5
-    return np.log10(trust * np.minimum(1, pair / np.maximum(before * LEVEL, 1)) + (1 - trust) * share[at])
+    return np.log10(trust * np.minimum(1, pair / np.maximum(before * LEVEL, 1)) + (1 - trust) * share)

@@ -230,6 +230,19 @@ def test_language_model_scores(documents, empty):
     assert {r["score"] for r in language_model.score_documents(documents, empty).collect()} == {0.0}
 
 
+def test_language_model_knows_every_pair(spark, documents):
+    """In one portion or many, and also pairs that the training texts hold once."""
+    whole = {r["id"]: r for r in language_model.score_documents(documents, documents).collect()}
+    split = {r["id"]: r for r in language_model.score_documents(documents, documents, portion_bytes=4_000).collect()}
+    assert whole.keys() == split.keys()
+    for k, r in whole.items():
+        assert r[:4] == split[k][:4] and r[4:] == pytest.approx(split[k][4:])
+    words = [f"w{i}" for i in range(40)]
+    pair = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(words[::-1]))], "doc_id long, text string")
+    known, turned = (r["score"] for r in language_model.score_documents(pair, pair.where("doc_id = 1")).orderBy("id").collect())
+    assert known > turned + 1
+
+
 def test_count_filter_gives_back_levels():
     import numpy as np
 
