@@ -22,9 +22,16 @@ def html_lines(html: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(text, r"<[^>]*>", ""), r"\s*\n\s*", "\n")
 
 
+_LINE = "struct<line:bigint,wordy:boolean>"
+
+
 def _line_keys(text: Column) -> Column:
-    """A 64-bit key for each line, blanks around it left out; null for blank ones."""
-    return F.transform(F.split(text, "\n"), lambda line: F.when(F.trim(line) != "", F.xxhash64(F.trim(line))))
+    """A 64-bit key for each line, blanks around it left out, and whether it has three
+    words or more; null for blank ones."""
+    return F.transform(
+        F.split(text, "\n"),
+        lambda line: F.when(F.trim(line) != "", F.struct(F.xxhash64(F.trim(line)).alias("line"), F.trim(line).rlike(r"\S\s+\S+\s+\S").alias("wordy"))),
+    ).cast(f"array<{_LINE}>")
 
 
 def drop_boilerplate_lines(
@@ -33,10 +40,13 @@ def drop_boilerplate_lines(
     text_column: str = "text",
     most_share: float = 0.1,
     least_pages: int = 5,
+    least_pages_wordy: int = 3,
 ) -> DataFrame:
     """Return ``pages`` with the same columns and rows; the text loses every line
     that stands on more than ``most_share`` of its site's pages, and on
-    ``least_pages`` at least, since a share says little on a site of few pages.
+    ``least_pages`` at least, since a share says little on a site of few pages. For
+    lines of three words or more, which are seldom repeated by chance,
+    ``least_pages_wordy`` are enough.
 
     Blank lines stay. A page whose lines all go keeps an empty text; null texts
     stay null but count as pages. Pages without a site are one site. Repeated rows
@@ -47,10 +57,12 @@ def drop_boilerplate_lines(
     number of pages.
     """
     site = F.coalesce(F.xxhash64(F.lit(1), F.col(site_column).cast("string")), F.lit(0))
-    keys = F.coalesce(_line_keys(F.col(text_column)), F.array().cast("array<bigint>"))
-    lines = pages.select(site.alias("site"), F.array_distinct(F.array_append(keys, F.lit(None))).alias("lines"))  # null: the page itself
-    held = lines.select("site", F.explode_outer("lines").alias("line")).groupBy("site", "line").agg(F.count("*").alias("held"))
-    held = materialize(held.where((F.col("held") >= least_pages) | F.col("line").isNull()))
+    keys = F.coalesce(_line_keys(F.col(text_column)), F.array().cast(f"array<{_LINE}>"))
+    lines = pages.select(site.alias("site"), F.array_distinct(F.array_append(keys, F.lit(None).cast(_LINE))).alias("lines"))  # null: the page itself
+    held = lines.select("site", F.explode_outer("lines").alias("key")).select("site", "key.line", "key.wordy")
+    held = held.groupBy("site", "line", "wordy").agg(F.count("*").alias("held"))
+    least = F.when(F.col("wordy"), least_pages_wordy).otherwise(least_pages)
+    held = materialize(held.where((F.col("held") >= least) | F.col("line").isNull()))
     total = held.where("line is null").select("site", F.col("held").alias("pages"))
     common = held.where("line is not null").join(total, "site").where(F.col("held") > most_share * F.col("pages"))
     common = materialize(common.groupBy("site").agg(F.collect_set("line").alias("lines")))

@@ -173,6 +173,13 @@ def test_lines_on_many_pages_of_a_site_go(spark):
     assert line_dedup.drop_boilerplate_lines(pages.limit(0), "site").count() == 0
 
 
+def test_small_sites_lose_repeated_sentences(spark):
+    """A sentence on three of four pages goes; a single word may be there by chance."""
+    pages = spark.createDataFrame([("a", i, f"own {i}\nWe use cookies here\nMore" if i else "own 0") for i in range(4)], "site string, page int, text string")
+    found = {r["page"]: r["text"] for r in line_dedup.drop_boilerplate_lines(pages, "site").collect()}
+    assert found == {0: "own 0", 1: "own 1\nMore", 2: "own 2\nMore", 3: "own 3\nMore"}
+
+
 def test_html_becomes_lines(spark):
     html = "<html><head><title>t</title></head><p>a <b>b</b></p><script>var x='<p>'</script><ul><li>c</li><li>d</ul><!-- e -->"
     text = spark.createDataFrame([(html,)], "html string").select(line_dedup.html_lines("html")).first()[0]
