@@ -7,8 +7,10 @@ Every function takes ``(spark, tables_dir)`` and works on whole tables:
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ from kindred.llm import (
     mixing,
     near_duplicates,
     packing,
+    passages,
+    pivot_clustering,
     quality,
     token_counts,
 )
@@ -120,3 +124,27 @@ def nearest_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     vectors = usable_vectors(_table(spark, tables_dir, "embeddings"), "vec_id", "embedding")
     vectors = vectors.where(F.exists("vector", lambda x: x != 0))
     return graph_search.nearest_neighbours(vectors, F.col("id") % 20 == 0, 20).withColumnRenamed("id", "vec_id")
+
+
+def cluster_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forty groups of the vectors with 64 components, after five rounds, with how
+    closely each group and the whole table stand around their centroids."""
+    vectors = usable_vectors(_table(spark, tables_dir, "embeddings"), "vec_id", "embedding").where(F.size("vector") == 64)
+    vectors = vectors.withColumn("vector", pivot_clustering.whole_components(F.col("vector"), 256))
+    order = F.sha2(F.concat(F.lit("2:"), F.col("id").cast("string")), 256)
+    starts = np.array([r["vector"] for r in vectors.orderBy(order, "vector").limit(40).collect()], np.int64)
+    assigned, centroids = pivot_clustering.cluster_vectors(vectors, starts, rounds=5)
+    assigned = materialize(assigned)
+    inertia = {r["cluster"]: int(r["inertia"]) for r in assigned.groupBy("cluster").agg(F.sum(F.col("distance").cast("decimal(38,0)")).alias("inertia")).collect()}
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in centroids.tolist()]
+    clusters = [(c, own, sum(inertia.values()), digests[c]) for c, own in inertia.items()]
+    clusters = spark.createDataFrame(clusters, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    found = assigned.join(F.broadcast(clusters), "cluster")  # at most forty rows
+    return found.select(F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def drop_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words each document keeps, and a digest of them, when every word in a
+    passage of 35 words that also stands elsewhere goes."""
+    found = passages.drop_repeated_passages(_table(spark, tables_dir, "documents").select("doc_id", "text"), words=35)
+    return found.select("doc_id", "passages.n_words", "passages.n_removed", F.sha2("passages.kept", 256).alias("kept_sha256"))
