@@ -26,6 +26,7 @@ from kindred.llm import (
     passages,
     pivot_clustering,
     quality,
+    source_divergence,
     token_counts,
 )
 from kindred.llm.blocks import usable_vectors
@@ -148,3 +149,9 @@ def drop_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     passage of 35 words that also stands elsewhere goes."""
     found = passages.drop_repeated_passages(_table(spark, tables_dir, "documents").select("doc_id", "text"), words=35)
     return found.select("doc_id", "passages.n_words", "passages.n_removed", F.sha2("passages.kept", 256).alias("kept_sha256"))
+
+
+def compare_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the word use of every source is from the others of its language, and the
+    terms that set it apart."""
+    return source_divergence.compare_sources(_table(spark, tables_dir, "documents"))
