@@ -6,8 +6,8 @@ that the links point in different directions, and back. A query walks down from
 top layer and then explores the lowest one from its best finds. The graph is a flat
 array of row numbers per layer. The shards' best rows are merged.
 
-Inner products become distances by one more component that gives all rows of a
-shard the same length; queries have 0 there.
+Near means a large inner product throughout, also between the rows of a graph, so
+that long vectors, which many queries look for, are linked from everywhere.
 """
 
 from __future__ import annotations
@@ -136,16 +136,15 @@ def search_graph(rows: np.ndarray, graph: np.ndarray, queries: np.ndarray, beam:
     return np.concatenate(found)
 
 
-def _same_length(vectors: np.ndarray) -> np.ndarray:
-    squares = (vectors**2).sum(axis=1)
-    rows = np.column_stack([vectors, np.sqrt(np.maximum(squares.max() - squares, 0))])
-    return (rows / np.sqrt(squares.max())).astype(np.float32)
+def _single(vectors: np.ndarray) -> np.ndarray:
+    """Vectors in single precision, scaled so that no inner product overflows."""
+    return (vectors / np.abs(vectors).max()).astype(np.float32)
 
 
 def _build_shard(shard: pd.DataFrame) -> pd.DataFrame:
     shard = shard.sort_values("id")
     vectors = np.stack(shard["vector"]).astype(np.float64)
-    graph = build_graph(_same_length(vectors))
+    graph = build_graph(_single(vectors))
     return pd.DataFrame(
         {
             "width": [vectors.shape[1]], "shard": [shard["shard"].iloc[0]], "layers": [len(graph)],
@@ -186,8 +185,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, beam:
             rows = np.frombuffer(shard.vectors).reshape(len(ids), -1)
             graph = np.frombuffer(shard.links, np.int32).reshape(shard.layers, len(ids), -1)
             wanted = np.stack(queries["vector"])
-            level = np.column_stack([wanted, np.zeros(len(wanted))])
-            near = search_graph(_same_length(rows), graph, level.astype(np.float32), max(beam, k + 1))
+            near = search_graph(_single(rows), graph, _single(wanted), max(beam, k + 1))
             who, slot = np.nonzero(near >= 0)
             to = near[who, slot]
             pairs = pd.DataFrame({"query_id": queries["id"].to_numpy()[who], "id": ids[to], "score": np.einsum("nd,nd->n", wanted[who], rows[to])})

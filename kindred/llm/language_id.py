@@ -129,19 +129,20 @@ def sum_over_bytes(w: Weights, words: list[bytes]) -> np.ndarray:
 
 
 def fit_language_model(
-    labelled: DataFrame, text_column: str = "text", language_column: str = "lang",
+    labelled: DataFrame, text_column: str = "text", language_column: str = "lang", id_column: str = "doc_id",
     documents_per_language: int = DOCUMENTS_PER_LANGUAGE, words_per_document: int = WORDS_PER_DOCUMENT,
 ) -> tuple[list[str], Weights]:
     """Train on a sample: about ``documents_per_language`` random documents of each
     language and ``words_per_document`` random words of each. Rows without a text or
     a language are passed over. Without any labelled row no language is learned."""
-    rows = labelled.select(F.col(language_column).alias("lang"), F.col(text_column).alias("text")).where("lang is not null and text is not null")
+    drawn = F.xxhash64(*[F.col(f"`{c}`") for c in dict.fromkeys((id_column, text_column))])  # copies of a text are drawn each on their own
+    rows = labelled.select(F.col(language_column).alias("lang"), F.col(text_column).alias("text"), drawn.alias("drawn")).where("lang is not null and text is not null")
     counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     languages = sorted(counts)
     if not languages:
         return [], {}
     rates = F.create_map(*[F.lit(x) for k in languages for x in (k, documents_per_language / counts[k])])
-    picked = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < rates[F.col("lang")] * (1 << 20))
+    picked = rows.where(F.pmod("drawn", F.lit(1 << 20)) < rates[F.col("lang")] * (1 << 20))
     words = F.filter(F.split(F.lower("text"), r"\s+"), lambda x: x != "")
     sample = picked.select("lang", F.slice(F.shuffle(words, 5), 1, words_per_document).alias("words")).collect()
     pairs = sorted((w.encode()[:SEGMENT], languages.index(r["lang"])) for r in sample for w in r["words"])

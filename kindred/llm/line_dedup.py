@@ -22,49 +22,30 @@ def html_lines(html: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(text, r"<[^>]*>", ""), r"\s*\n\s*", "\n")
 
 
-_LINE = "struct<line:bigint,wordy:boolean>"
-
-
 def _line_keys(text: Column) -> Column:
-    """A 64-bit key for each line, blanks around it left out, and whether it has three
-    words or more; null for blank ones."""
-    return F.transform(
-        F.split(text, "\n"),
-        lambda line: F.when(F.trim(line) != "", F.struct(F.xxhash64(F.trim(line)).alias("line"), F.trim(line).rlike(r"\S\s+\S+\s+\S").alias("wordy"))),
-    ).cast(f"array<{_LINE}>")
+    """A 64-bit key for each line, blanks around it left out; null for blank ones."""
+    return F.transform(F.split(text, "\n"), lambda line: F.when(F.trim(line) != "", F.xxhash64(F.trim(line))))
 
 
-def drop_boilerplate_lines(
-    pages: DataFrame,
-    site_column: str,
-    text_column: str = "text",
-    most_share: float = 0.1,
-    least_pages: int = 5,
-    least_pages_wordy: int = 3,
-) -> DataFrame:
-    """Return ``pages`` with the same columns and rows; the text loses every line
-    that stands on more than ``most_share`` of its site's pages, and on
-    ``least_pages`` at least, since a share says little on a site of few pages. For
-    lines of three words or more, which are seldom repeated by chance,
-    ``least_pages_wordy`` are enough.
+def drop_boilerplate_lines(pages: DataFrame, site_column: str, text_column: str = "text", most_share: float = 0.1) -> DataFrame:
+    """Return ``pages`` with the same columns and rows; the text of a page loses every
+    line that stands on more than ``most_share`` of its site's other pages.
 
-    Blank lines stay. A page whose lines all go keeps an empty text; null texts
-    stay null but count as pages. Pages without a site are one site. Repeated rows
-    count each.
+    Blank lines stay, and so does all of a site's only page. A page whose lines all go
+    keeps an empty text; null texts stay null but count as pages. Pages without a site
+    are one site. Repeated rows count each.
 
     Only line keys and counts are shuffled. What comes back for a site is one list:
     it has at most (mean lines of a page / ``most_share``) entries, whatever the
     number of pages.
     """
     site = F.coalesce(F.xxhash64(F.lit(1), F.col(site_column).cast("string")), F.lit(0))
-    keys = F.coalesce(_line_keys(F.col(text_column)), F.array().cast(f"array<{_LINE}>"))
-    lines = pages.select(site.alias("site"), F.array_distinct(F.array_append(keys, F.lit(None).cast(_LINE))).alias("lines"))  # null: the page itself
-    held = lines.select("site", F.explode_outer("lines").alias("key")).select("site", "key.line", "key.wordy")
-    held = held.groupBy("site", "line", "wordy").agg(F.count("*").alias("held"))
-    least = F.when(F.col("wordy"), least_pages_wordy).otherwise(least_pages)
-    held = materialize(held.where((F.col("held") >= least) | F.col("line").isNull()))
+    keys = F.coalesce(_line_keys(F.col(text_column)), F.array().cast("array<bigint>"))
+    lines = pages.select(site.alias("site"), F.array_distinct(F.array_append(keys, F.lit(None).cast("bigint"))).alias("lines"))  # null: the page itself
+    held = lines.select("site", F.explode_outer("lines").alias("line")).groupBy("site", "line").agg(F.count("*").alias("held"))
+    held = materialize(held.where("held > 1 or line is null"))
     total = held.where("line is null").select("site", F.col("held").alias("pages"))
-    common = held.where("line is not null").join(total, "site").where(F.col("held") > most_share * F.col("pages"))
+    common = held.where("line is not null").join(total, "site").where(F.col("held") - 1 > most_share * (F.col("pages") - 1))
     common = materialize(common.groupBy("site").agg(F.collect_set("line").alias("lines")))
 
     whole = F.struct(*[F.col(f"`{c}`") for c in pages.columns]).alias("page")
@@ -77,6 +58,7 @@ def drop_boilerplate_lines(
 def drop_repeated_lines(
     documents: DataFrame,
     site_column: str,
+    id_column: str = "doc_id",
     text_column: str = "text",
     most_share: float = 0.1,
     least_texts: int = 5,
@@ -87,18 +69,18 @@ def drop_repeated_lines(
     that stands in more than ``most_share`` of its site's different texts, and in
     ``least_texts`` at least.
 
-    A line of ``long_line`` characters or more is hardly repeated by chance. It goes
-    when ``least_texts`` different texts of all sites together hold it, whatever
-    their share, so that a passage spread over many sites is found in a table of any
-    size.
+    A line of ``long_line`` characters or more is hardly repeated by chance. When
+    ``least_texts`` different texts of all sites together hold it, whatever their
+    share, it stays only in the text with the smallest id, so that a passage spread
+    over many sites is found in a table of any size and yet not lost.
 
     For collections whose near duplicates are removed afterwards: copies of a text
     count once, so that they do not make its lines look like boilerplate. A text of
     which less than ``least_left`` would stay, in characters, is one of many near
     copies or nothing but boilerplate. It stays whole, so that one copy can be kept.
 
-    Only line keys and counts are shuffled, and the documents themselves once if
-    too many texts lose lines for the list of these to be sent to all workers.
+    Line keys and counts are shuffled, and the documents themselves once, at every
+    size of the table: how many texts lose lines has no bound.
     """
     site = F.coalesce(F.xxhash64(F.lit(1), F.col(site_column).cast("string")), F.lit(0))
     text = F.col(text_column)
@@ -108,20 +90,23 @@ def drop_repeated_lines(
         return F.array_distinct(F.transform(F.coalesce(lines, F.array().cast("array<string>")), lambda line: F.xxhash64(F.trim(line))))
 
     short, long = keys(lambda length: length < long_line), keys(lambda length: length >= long_line)
-    texts = documents.select(site.alias("site"), F.xxhash64(text).alias("text_key"), short.alias("short"), long.alias("long"))
-    texts = materialize(texts.dropDuplicates(["site", "text_key"]))
+    texts = documents.select(site.alias("site"), F.xxhash64(text).alias("text_key"), F.col(id_column).alias("id"), short.alias("short"), long.alias("long"))
+    texts = materialize(texts.groupBy("site", "text_key").agg(F.min("id").alias("id"), F.first("short").alias("short"), F.first("long").alias("long")))
     total = texts.groupBy("site").agg(F.count("*").alias("texts"))
     short = texts.select("site", "text_key", F.explode("short").alias("line"))
     held = short.groupBy("site", "line").agg(F.count("*").alias("held")).where(F.col("held") >= least_texts)
     common = materialize(held.join(total, "site").where(F.col("held") > most_share * F.col("texts")).select("site", "line"))
-    long = texts.select("site", "text_key", F.explode("long").alias("line"))
-    spread = long.select("text_key", "line").distinct().groupBy("line").agg(F.count("*").alias("held"))
-    spread = materialize(spread.where(F.col("held") >= least_texts).select("line"))
-    lost = short.join(common, ["site", "line"]).unionByName(long.join(spread, "line"))
+    long = texts.select("site", "text_key", "id", F.explode("long").alias("line"))
+    spread = long.groupBy("text_key", "line").agg(F.min("id").alias("id")).groupBy("line")
+    spread = spread.agg(F.count("*").alias("held"), F.min(F.struct("id", "text_key")).alias("keeper"))
+    spread = materialize(spread.where(F.col("held") >= least_texts).select("line", F.col("keeper.text_key").alias("keeper")))
+    spread = long.join(spread, "line").where("text_key != keeper").select("site", "line", "text_key")
+    lost = short.join(common, ["site", "line"]).unionByName(spread)
     lost = materialize(lost.groupBy("site", "text_key").agg(F.collect_set("line").alias("lines")))
 
     whole = F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("document")
-    rows = documents.select(whole, site.alias("site"), F.xxhash64(text).alias("text_key"), text.alias("text")).join(lost, ["site", "text_key"], "left")
+    rows = documents.select(whole, site.alias("site"), F.xxhash64(text).alias("text_key"), text.alias("text"))
+    rows = rows.join(lost.hint("merge"), ["site", "text_key"], "left")
     kept = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("lines", F.xxhash64(F.trim(line))) | (F.trim(line) == ""))
     rows = rows.select("document", "text", F.when(F.col("lines").isNotNull(), F.array_join(kept, "\n")).alias("left"))
     left = F.when(F.length(F.trim("left")) >= least_left * F.length("text"), F.col("left")).otherwise(F.col("text"))

@@ -16,6 +16,7 @@ from array import array
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
@@ -160,7 +161,8 @@ def pack_documents(
     before it), ``length``, ``doc_tokens``, ``sequence_id``, ``offset`` (in the
     sequence) and ``tokens`` (little-endian unsigned 32-bit ids). Every token lies in
     one piece. Null and empty texts are a lone ``end_id``; repeated rows are packed
-    each; ids may be null.
+    each, in groups of their own, so that copies do not share a sequence; ids may be
+    null.
     """
     spark = documents.sparkSession
     vocabulary = spark.sparkContext.broadcast(tokenizer_json)
@@ -173,31 +175,40 @@ def pack_documents(
         width = array(encoder.kind).itemsize
         for part in text_slices(batches, 1, 2 * SLICE_BYTES):
             ids = _encode(part.column(1).fill_null(""), encoder, end_id)
-            yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.array(ids, pa.binary()), pa.array([width] * len(ids), pa.int32())], names=["id", "ids", "width"]
-            )
+            copy = pd.DataFrame({"id": part.column(0).to_pandas(), "ids": ids}).groupby(["id", "ids"], dropna=False).cumcount()
+            columns = [part.column(0), pa.array(ids, pa.binary()), pa.array([width] * len(ids), pa.int32()), pa.array(copy, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, names=["id", "ids", "width", "copy"])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence = TaskContext.get().partitionId() << 32
-        held, tokens = [], 0
-        for batch in batches:
-            for part in text_slices([batch], 1):
-                held.append(part)
-                tokens += part.column(1).nbytes // part.column(2)[0].as_py()
-                if tokens >= GROUP_TOKENS:
-                    yield (rows := _pack_group(held, capacity, sequence))
-                    sequence, held, tokens = rows.column(4)[-1].as_py() + 1, [], 0
+        held, tokens, last = [], 0, 0
+        for part in text_slices(_by_copy(batches), 1):
+            copy = part.column("copy")[0].as_py()
+            if held and (copy != last or tokens >= GROUP_TOKENS):
+                yield (rows := _pack_group(held, capacity, sequence))
+                sequence, held, tokens = rows.column(4)[-1].as_py() + 1, [], 0
+            held.append(part)
+            tokens += part.column(1).nbytes // part.column(2)[0].as_py()
+            last = copy
         if held:
             yield _pack_group(held, capacity, sequence)
 
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    encoded = rows.mapInArrow(encode, f"id {kind}, ids binary, width int")
+    encoded = rows.mapInArrow(encode, f"id {kind}, ids binary, width int, copy long")
     dealt = encoded.withColumn("deal", F.xxhash64("id", "ids"))
-    dealt = dealt.repartition("deal").sortWithinPartitions("deal", "id").select("id", "ids", "width")
+    dealt = dealt.repartition("deal").sortWithinPartitions("copy", "deal", "id").select("id", "ids", "width", "copy")
     return dealt.mapInArrow(pack, f"id {kind}, {PIECES}").withColumnRenamed("id", id_column)
 
 
+def _by_copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches where the copy number changes."""
+    for batch in batches:
+        cuts = np.flatnonzero(np.diff(batch.column("copy").to_numpy())) + 1
+        for start, stop in zip([0, *cuts.tolist()], [*cuts.tolist(), batch.num_rows]):
+            yield batch.slice(start, stop - start)
+
+
 def _pack_group(held: list[pa.RecordBatch], capacity: int, first_sequence: int) -> pa.RecordBatch:
     table = pa.Table.from_batches(held).combine_chunks()
     width = f"<u{table.column('width')[0].as_py()}"

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kindred.llm.adam import Adam
@@ -28,6 +28,7 @@ HIDDEN = 16
 STEPS = 500
 BATCH = 128
 DOCUMENTS_PER_LABEL = 600
+LONGEST_TEXT = 1 << 17
 CHUNKS_PER_DOCUMENT = 12
 
 Weights = dict[str, np.ndarray]
@@ -66,6 +67,23 @@ def chunk_scores(w: Weights, chunks: np.ndarray) -> np.ndarray:
     return np.concatenate([_forward(w, chunks[at : at + 100])[-1] for at in range(0, len(chunks), 100)])
 
 
+def loss_and_gradients(w: Weights, chunks: np.ndarray, labels: np.ndarray) -> tuple[float, Weights]:
+    """The mean cross-entropy of a batch of chunks, and its slope for every weight."""
+    windows, strongest, active, hidden, score = _forward(w, chunks)
+    loss = float(np.mean(np.logaddexp(0, score) - labels * score))
+    d_score = (1 / (1 + np.exp(-score)) - labels).astype(score.dtype) / BATCH
+    d_hidden = d_score[:, None] * w["out"] * (hidden > 0)
+    d_active = d_hidden @ w["hidden"].T * (active > 0)
+    row = np.arange(BATCH)[:, None]
+    peak = windows[row, strongest]
+    g = {"out": hidden.T @ d_score, "out_bias": d_score.sum(), "hidden": active.T @ d_hidden, "hidden_bias": d_hidden.sum(axis=0), "lift": d_active.sum(axis=0)}
+    g["filters"] = np.einsum("bfi,bf->if", peak, d_active)
+    d_bytes = (d_active[:, :, None] * w["filters"].T).reshape(BATCH, FILTERS, WIDTH, CHANNELS)
+    g["bytes"] = np.zeros_like(w["bytes"])
+    np.add.at(g["bytes"], chunks[row[:, :, None], strongest[:, :, None] + np.arange(WIDTH)], d_bytes)
+    return loss, g
+
+
 def _train_chunks(chunks: np.ndarray, labels: np.ndarray, rng: np.random.Generator) -> Weights:
     def random(*shape: int) -> np.ndarray:
         return rng.normal(0, (2 / shape[0]) ** 0.5, shape).astype(np.float32)
@@ -77,17 +95,7 @@ def _train_chunks(chunks: np.ndarray, labels: np.ndarray, rng: np.random.Generat
         chosen = rng.integers(len(chunks), size=BATCH)
         ends = np.where((labels[chosen] == 1) & (rng.random(BATCH) < 0.3), rng.integers(1, CHUNK, BATCH), CHUNK)
         shown = np.where(np.arange(CHUNK) < ends[:, None], chunks[chosen], 0)  # good text stays good when cut short
-        windows, strongest, active, hidden, score = _forward(w, shown)
-        d_score = (1 / (1 + np.exp(-score)) - labels[chosen]).astype(np.float32) / BATCH
-        d_hidden = d_score[:, None] * w["out"] * (hidden > 0)
-        d_active = d_hidden @ w["hidden"].T * (active > 0)
-        row = np.arange(BATCH)[:, None]
-        peak = windows[row, strongest]
-        g = {"out": hidden.T @ d_score, "out_bias": d_score.sum(), "hidden": active.T @ d_hidden, "hidden_bias": d_hidden.sum(axis=0), "lift": d_active.sum(axis=0)}
-        g["filters"] = np.einsum("bfi,bf->if", peak, d_active)
-        d_bytes = (d_active[:, :, None] * w["filters"].T).reshape(BATCH, FILTERS, WIDTH, CHANNELS)
-        g["bytes"] = np.zeros_like(w["bytes"])
-        np.add.at(g["bytes"], shown[row[:, :, None], strongest[:, :, None] + np.arange(WIDTH)], d_bytes)
+        g = loss_and_gradients(w, shown, labels[chosen])[1]
         adam.step(g, step / STEPS)
     return w
 
@@ -122,32 +130,49 @@ def train(texts: list[bytes], labels: np.ndarray, weight: np.ndarray, seed: int
 
 def score_texts(w: Weights, texts: list[bytes]) -> np.ndarray:
     """The probability of label 1 for each text."""
+    if "share" in w:
+        return np.full(len(texts), float(w["share"]))
     chunks, counts = cut_chunks(texts)
     return 1 / (1 + np.exp(-_combine(chunk_scores(w, chunks), counts) @ w["combine"]))
 
 
 def fit_quality_model(
-    labelled: DataFrame, text_column: str = "text", label_column: str = "quality", documents_per_label: int = DOCUMENTS_PER_LABEL
+    documents: DataFrame,
+    labels: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    label_column: str = "quality",
+    documents_per_label: int = DOCUMENTS_PER_LABEL,
+    longest_text: int = LONGEST_TEXT,
 ) -> Weights:
-    """Train on about ``documents_per_label`` random documents of each label (1: good,
-    0: not). Rows without a text or a label are passed over. Fails if either label
-    is missing."""
-    rows = labelled.select(F.col(text_column).alias("text"), F.col(label_column).cast("int").alias("label")).where("label in (0, 1) and text is not null")
+    """Train on up to ``documents_per_label`` random documents of each label (1: good,
+    0: not). ``labels`` has the label of each id; of texts longer than ``longest_text``
+    characters, a random stretch of that length is read.
+
+    The sample is drawn from ``labels``, so that only its ids travel to the texts. Rows
+    without an id, a text or a label are passed over; of rows that repeat an id one
+    counts. Unless both labels have texts, nothing can be told apart, and every text
+    gets the share of label 1 (with one more row of each label) as its score.
+    """
+    rows = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label")).where("label in (0, 1) and id is not null")
     counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
-    if len(counts) < 2:
-        raise ValueError("labels of both kinds, 0 and 1, are needed to learn quality")
-    rate = F.when(F.col("label") == 1, documents_per_label / counts[1]).otherwise(documents_per_label / counts[0])
-    picked = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < rate * (1 << 20)).withColumn("size", F.length("text"))
-    window = F.floor(F.pmod(F.xxhash64("text", "label"), F.lit(1 << 20)) / (1 << 20) * F.greatest(F.col("size") - 16_384, F.lit(1)))
-    sample = sorted((r["text"].encode(), r["label"]) for r in picked.select(F.substring("text", window.cast("int") + 1, F.lit(16_384)).alias("text"), "label").collect())
-    labels = np.array([k for _, k in sample])
-    share = np.array([counts[0], counts[1]]) / np.maximum(np.bincount(labels, minlength=2), 1)
-    return train([t for t, _ in sample], labels, share[labels])
-
-
-def score_quality(documents: DataFrame, weights: Weights, text_column: str = "text", column: str = "quality_score") -> DataFrame:
-    """``documents`` with the probability, from 0 to 1, that a text is of good quality.
-    Null texts are scored as empty ones."""
+    drawn = F.xxhash64(F.lit(1), "id")
+    picked = [rows.where(F.col("label") == k).orderBy(drawn, "id").limit(documents_per_label) for k in (0, 1)]
+    picked = picked[0].union(picked[1]).groupBy("id").agg(F.max("label").alias("label"))
+    texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text")).where("text is not null")
+    start = F.pmod(drawn, F.greatest(F.length("text") - longest_text, F.lit(0)) + 1).cast("int") + 1
+    texts = texts.join(F.broadcast(picked), "id").select("id", "label", F.substring("text", start, F.lit(longest_text)).alias("text"))
+    sample = texts.groupBy("id", "label").agg(F.min("text").alias("text")).orderBy("id").collect()
+    found = np.array([r["label"] for r in sample], np.int64)
+    if len(np.unique(found)) < 2:
+        return {"share": np.array((counts.get(1, 0) + 1) / (sum(counts.values()) + 2))}
+    stands_for = np.array([counts[0], counts[1]]) / np.bincount(found)
+    return train([r["text"].encode() for r in sample], found, stands_for[found])
+
+
+def quality_of(text: Column, weights: Weights) -> Column:
+    """The probability, from 0 to 1, that a text is of good quality. Null texts are
+    scored as empty ones."""
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -156,4 +181,4 @@ def score_quality(documents: DataFrame, weights: Weights, text_column: str = "te
             parts = [score_texts(weights, part.column(0).cast(pa.large_binary()).to_pylist()) for part in text_slices([texts], 0, 1 << 20)]
             yield pd.Series(np.concatenate(parts) if parts else np.empty(0))
 
-    return documents.withColumn(column, score(F.col(text_column).cast("string")))
+    return score(text.cast("string"))

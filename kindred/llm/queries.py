@@ -58,7 +58,7 @@ def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_boilerplate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The text of every web page without the lines its host repeats on many pages."""
-    pages = _table(spark, tables_dir, "pages").select("page_id", F.expr("try_parse_url(url, 'HOST')").alias("host"), line_dedup.html_lines(F.col("html")).alias("text"))
+    pages = _table(spark, tables_dir, "pages").select("page_id", F.lower(F.expr("try_parse_url(url, 'HOST')")).alias("host"), line_dedup.html_lines(F.col("html")).alias("text"))
     return line_dedup.drop_boilerplate_lines(materialize(pages), "host")
 
 
@@ -91,18 +91,13 @@ def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), F.col("language.code").alias("lang_pred"), F.col("language.score").alias("score"))
 
 
-def _quality_model(labels: DataFrame, documents: DataFrame) -> quality.Weights:
-    learned = labels.where(language_id.crc_remainder("doc_id", 5) != 0).select("doc_id", "quality")
-    return quality.fit_quality_model(documents.select("doc_id", "text").join(learned, "doc_id"))
-
-
 def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quality of every document, learned from four fifths of the labelled ones."""
-    documents = _table(spark, tables_dir, "documents")
-    weights = _quality_model(_table(spark, tables_dir, "labels"), documents)
-    scored = quality.score_quality(documents.select("doc_id", "text"), weights, column="score")
-    held_out = (language_id.crc_remainder("doc_id", 5) == 0).alias("held_out")
-    return scored.select("doc_id", held_out, "score").withColumn("predicted", (F.col("score") >= GOOD_QUALITY).cast("int"))
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = language_id.crc_remainder("doc_id", 5) == 0
+    weights = quality.fit_quality_model(documents, _table(spark, tables_dir, "labels").where(~held_out))
+    scored = documents.select("doc_id", held_out.alias("held_out"), quality.quality_of(F.col("text"), weights).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_QUALITY).cast("int"))
 
 
 def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:

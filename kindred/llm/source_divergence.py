@@ -128,6 +128,7 @@ def _build_shards(kept: DataFrame, shard_terms: int, portion_bytes: int) -> Data
     parts = kept.groupBy("lang").agg(F.ceil(F.count("*") / shard_terms).alias("parts"))
     dealt = kept.join(parts, "lang").withColumn("part", F.col("spot") % F.col("parts"))
     schema = "lang string, part long, parts long, terms array<string>, levels array<long>, bits binary"
+    dealt = dealt.repartition("lang", "part")  # or all shards of a language may stay where its parts were counted
     shards = materialize(dealt.groupBy("lang", "part").applyInPandas(build, schema))
     size = F.aggregate("terms", F.lit(0), lambda n, term: n + F.octet_length(term) + 4) + F.octet_length("bits")
     numbered, held, portion, first = [], 0, 0, {}

@@ -124,6 +124,16 @@ def test_packing_keeps_every_token_once(documents):
     assert all(n <= 256 and n & (n - 1) == 0 for n in filled.values())
 
 
+def test_copies_share_no_sequence(spark):
+    """Made-up documents, each of them twice."""
+    rng = random.Random(9)
+    rows = [(i, " ".join(rng.choices(["red", "green", "blue"], k=rng.randint(5, 60)))) for i in range(600)]
+    twice = spark.createDataFrame([r for r in rows for _ in range(2)], "doc_id long, text string")
+    pieces = packing.pack_documents(twice, vocabulary(), 1, capacity=256).where("start = 0").collect()
+    shared = Counter((p["doc_id"], p["sequence_id"]) for p in pieces)
+    assert len(pieces) == 1200 and sum(n - 1 for n in shared.values()) < 12
+
+
 def test_first_fit_decreasing_matches_a_plain_scan():
     import numpy as np
 
@@ -163,23 +173,24 @@ def test_token_counts_of_odd_rows(documents, empty):
 
 
 def test_lines_on_many_pages_of_a_site_go(spark):
+    """Against a plain count, on made-up pages of large and small sites."""
     rows = [(i, f"menu\nstory {i}\n\n shared by two \n" if i < 2 else f" menu \nstory {i}\nstory {i}", "a") for i in range(20)]
-    rows += [(30 + i, "menu\nonly here", "b") for i in range(4)] + [(40 + i, "menu", None) for i in range(9)] + [(50, None, "a"), (51, "", "a")]
+    rows += [(30 + i, f"menu\nonly here {i}\nhi" if i else "alone", "b") for i in range(4)] + [(40 + i, "menu", None) for i in range(9)]
+    rows += [(50, None, "a"), (51, "", "a"), (52, "menu\nsingle page", "c"), (53, "x", "d"), (54, "x\ny", "d")]
     pages = spark.createDataFrame(rows, "lines long, text string, site string")
+    size, held = Counter(r[2] for r in rows), Counter()
+    for _, text, site in rows:
+        held.update({(site, line.strip(" ")) for line in (text or "").split("\n")})
+    expected = {
+        i: text if text is None else "\n".join(x for x in text.split("\n") if not x.strip(" ") or 10 * (held[site, x.strip(" ")] - 1) <= size[site] - 1)
+        for i, text, site in rows
+    }
     found = {r["lines"]: r["text"] for r in line_dedup.drop_boilerplate_lines(pages, "site").collect()}
-    assert len(found) == len(rows)
-    assert found[0] == "story 0\n\n shared by two \n" and found[5] == "story 5\nstory 5"
-    assert found[30] == "menu\nonly here" and found[40] == "" and found[50] is None and found[51] == ""
+    assert found == expected and len(found) == len(rows)
+    assert found[0] == "story 0\n\n shared by two \n" and found[31] == "only here 1" and found[40] == "" and found[52] == "menu\nsingle page"
     assert line_dedup.drop_boilerplate_lines(pages.limit(0), "site").count() == 0
 
 
-def test_small_sites_lose_repeated_sentences(spark):
-    """A sentence on three of four pages goes; a single word may be there by chance."""
-    pages = spark.createDataFrame([("a", i, f"own {i}\nWe use cookies here\nMore" if i else "own 0") for i in range(4)], "site string, page int, text string")
-    found = {r["page"]: r["text"] for r in line_dedup.drop_boilerplate_lines(pages, "site").collect()}
-    assert found == {0: "own 0", 1: "own 1\nMore", 2: "own 2\nMore", 3: "own 3\nMore"}
-
-
 def test_html_becomes_lines(spark):
     html = "<html><head><title>t</title></head><p>a <b>b</b></p><script>var x='<p>'</script><ul><li>c</li><li>d</ul><!-- e -->"
     text = spark.createDataFrame([(html,)], "html string").select(line_dedup.html_lines("html")).first()[0]

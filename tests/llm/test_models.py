@@ -24,16 +24,48 @@ def test_language_is_learned(spark, sf001):
 
 
 def test_quality_is_learned(spark, sf001):
-    documents = spark.read.parquet(f"{sf001}/documents.parquet").join(spark.read.parquet(f"{sf001}/labels.parquet"), "doc_id")
+    documents, labels = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("documents", "labels"))
     held_out = language_id.crc_remainder("doc_id", 4) == 0
-    weights = quality.fit_quality_model(documents.where(~held_out))
-    found = quality.score_quality(documents.where(held_out), weights).select("quality", "quality_score").toPandas()
-    good, bad = (found.loc[found["quality"] == k, "quality_score"].to_numpy() for k in (1, 0))
+    weights = quality.fit_quality_model(documents, labels.where(~held_out))
+    scored = documents.select("doc_id", quality.quality_of(F.col("text"), weights).alias("score"))
+    found = scored.where(held_out).join(labels, "doc_id").select("quality", "score").toPandas()
+    good, bad = (found.loc[found["quality"] == k, "score"].to_numpy() for k in (1, 0))
     assert (good[:, None] > bad).mean() > 0.9 and (good < 0.3).mean() < 0.05
     odd = spark.createDataFrame([(None,), ("",), ("a" * 100_000,)], "text string")
-    assert quality.score_quality(odd, weights).where("quality_score between 0 and 1").count() == 3
-    with pytest.raises(ValueError):
-        quality.fit_quality_model(documents.where("quality = 1"))
+    assert odd.where(quality.quality_of(F.col("text"), weights).between(0, 1)).count() == 3
+
+
+def test_quality_without_both_labels(spark):
+    """Made-up rows: one score for all texts, and no crash."""
+    rows = spark.createDataFrame([(1, "a"), (2, None), (None, "b")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1, "x"), (1, 1, "y"), (2, 0, "z"), (None, 0, "z"), (3, None, "z")], "doc_id long, quality int, text string")
+    for documents, own, score in ((rows, labels, 3 / 5), (rows, labels.limit(0), 1 / 2), (rows.limit(0), labels.where("quality = 1"), 3 / 4)):
+        weights = quality.fit_quality_model(documents, own)
+        assert [r[0] for r in rows.select(quality.quality_of(F.col("text"), weights)).collect()] == [score] * 3
+
+
+def test_copies_do_not_enlarge_the_sample(spark, monkeypatch):
+    """Made-up rows: ten thousand copies of a text, half of them under one id."""
+    seen = []
+    monkeypatch.setattr(quality, "train", lambda texts, labels, weight: seen.append((len(texts), weight.sum())) or {})
+    copies = spark.range(10_000).select(F.greatest("id", F.lit(5_000)).alias("doc_id"), F.lit("one text").alias("text"))
+    labels = spark.range(4_990, 10_000).select(F.col("id").alias("doc_id"), (F.col("id") % 2).cast("int").alias("quality"))
+    quality.fit_quality_model(copies, labels, documents_per_label=30)
+    assert 50 < seen[0][0] <= 60 and seen[0][1] == pytest.approx(5_010)
+
+
+def test_gradients_of_the_quality_network():
+    """What one training step would change, against differences of the loss."""
+    rng = np.random.default_rng(5)
+    chunks, labels = rng.integers(1, 256, (quality.BATCH, 40)).astype(np.uint8), rng.integers(0, 2, quality.BATCH)
+    shapes = {"bytes": (256, quality.CHANNELS), "filters": (quality.WIDTH * quality.CHANNELS, quality.FILTERS), "lift": (quality.FILTERS,)}
+    shapes |= {"hidden": (quality.FILTERS, quality.HIDDEN), "hidden_bias": (quality.HIDDEN,), "out": (quality.HIDDEN,), "out_bias": ()}
+    w = {k: np.asarray(rng.normal(0, 0.5, shape)) for k, shape in shapes.items()}
+    loss, gradients = quality.loss_and_gradients(w, chunks, labels)
+    for name, gradient in gradients.items():
+        direction = rng.normal(0, 1, np.shape(w[name]))
+        near = quality.loss_and_gradients(w | {name: w[name] + 1e-6 * direction}, chunks, labels)[0]
+        assert (near - loss) / 1e-6 == pytest.approx((gradient * direction).sum(), rel=1e-3, abs=1e-5), name
 
 
 def made_up_vectors(spark, scale: float):
@@ -78,6 +110,23 @@ def test_graph_finds_most_neighbours(spark):
     assert graph_search.nearest_neighbours(vectors.where("id < 3"), F.col("id") == 0).count() == 2
 
 
+@pytest.mark.parametrize("lengths", ["spread", "outlier"])
+def test_graph_finds_neighbours_of_uneven_length(lengths):
+    """One shard of random directions, whose lengths vary or of which one is very long."""
+    rng = np.random.default_rng(6)
+    rows = rng.normal(0, 1, (8192, 64))
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    if lengths == "spread":
+        rows *= rng.lognormal(0, 0.5, (8192, 1))
+    else:
+        rows[77] *= 5000
+    single = graph_search._single(rows)
+    near = graph_search.search_graph(single, graph_search.build_graph(single), graph_search._single(rows[::20]), graph_search.BEAM)
+    scores = rows[::20] @ rows.T
+    best = np.argsort(-scores, axis=1)[:, :20]
+    assert np.mean([len(set(b) & set(n)) / 20 for b, n in zip(best, near)]) >= 0.9
+
+
 def test_blocks_meet_in_every_partition(spark, monkeypatch):
     monkeypatch.setattr(bit_sliced_search, "BLOCK_ROWS", 100)
     monkeypatch.setattr(bit_sliced_search, "QUERY_ROWS", 10)

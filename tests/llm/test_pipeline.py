@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -34,10 +36,23 @@ def test_copies_of_a_text_leave_one_whole(spark, sf0001):
 
 def test_long_passages_go_from_all_sources(spark, sf0001):
     """Made-up texts: a passage of 60 words stands in one of a source's 20 texts, a
-    short greeting too."""
+    short greeting too. The first text keeps the passage."""
     passage = " ".join(f"word{i}" for i in range(60))
     own = [f"text {i} tells of {i * i} things\nand of {i * 7} more that nobody else has seen" * 9 for i in range(200)]
     texts = [f"{x}\n{passage}\nGood morning" if i % 20 == 0 else x for i, x in enumerate(own)]
     documents = spark.createDataFrame([(i, x, "en", f"site {i // 20}", len(x)) for i, x in enumerate(texts)], "doc_id long, text string, lang string, source string, n_chars long")
     left = {r["doc_id"]: r["text"] for r in corpus_pipeline.drop_repeated_lines(spark, documents, sf0001).collect()}
-    assert left == {i: f"{x}\nGood morning" if i % 20 == 0 else x for i, x in enumerate(own)}
+    assert left == {i: texts[0] if i == 0 else f"{x}\nGood morning" if i % 20 == 0 else x for i, x in enumerate(own)}
+
+
+def test_extra_columns_and_empty_tables(spark, sf0001):
+    """Columns whose names the stages might use themselves come through unchanged."""
+    extra = ["id", "mix", "_copy", "_quality", "copies", "lines", "a.b", "row"]
+    documents = spark.read.parquet(f"{sf0001}/documents.parquet").limit(60)
+    documents = documents.select("*", *[F.concat(F.lit(c), F.col("doc_id").cast("string")).alias(c) for c in extra])
+    for table in (documents, documents.limit(0)):
+        for name, stage in corpus_pipeline.STAGES[:-1]:
+            out = corpus_pipeline.materialize(stage(spark, table, sf0001))
+            assert out.columns == documents.columns, name
+            assert all(r[c] == f"{c}{r['doc_id']}" for r in out.collect() for c in extra), name
+        corpus_pipeline.pack_sequences(spark, table, sf0001).collect()
