@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from kindred.llm import line_dedup, queries
 from kindred.llm.mixing import mix_sources
 from kindred.llm.near_duplicates import near_duplicate_groups
-from kindred.llm.quality import fit_quality_model, score_quality
+from kindred.llm.quality import fit_quality_model, quality_of
 from kindred.workspace import materialize
 
 GOOD_QUALITY = 0.3
@@ -21,27 +21,28 @@ GOOD_QUALITY = 0.3
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that a model of the ``labels`` table takes for poor text."""
-    labels = spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", "quality")
-    model = fit_quality_model(docs.select("doc_id", "text").join(labels, "doc_id"))
-    return score_quality(docs, model, column="_quality").where(F.col("_quality") >= GOOD_QUALITY).select(*docs.columns)
+    model = fit_quality_model(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
+    return docs.where(quality_of(F.col("text"), model) >= GOOD_QUALITY)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Take out lines that stand in more than a tenth of a source's different texts,
-    and long ones that stand in several texts of any source."""
+    and long ones from all but one of the texts that share them."""
     return line_dedup.drop_repeated_lines(docs, "source").withColumn("n_chars", F.length("text").cast("long"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of documents with nearly the same text, keep the one with the smallest id."""
-    copies = near_duplicate_groups(docs).where("id != component_id").select(F.col("id").alias("doc_id"))
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    copies = near_duplicate_groups(docs).where("id != component_id")
+    return docs.join(copies, docs["doc_id"] == copies["id"], "left_anti")
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or sample documents until the sources have their target weights."""
-    copies = F.explode(F.array_repeat(F.lit(0), F.col("mix.copies")))
-    return mix_sources(docs).select(*docs.columns, copies.alias("_copy")).select(*docs.columns)
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    mixed = mix_sources(docs.select("doc_id", "text", "source", row))
+    mixed = mixed.select("row", F.explode(F.array_repeat(F.lit(0), F.col("mix.copies"))))
+    return mixed.select(*[F.col(f"row.`{c}`").alias(c) for c in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
