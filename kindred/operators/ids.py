@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kindred.workspace import materialize
@@ -40,8 +40,7 @@ def dense_ids(
     buckets = max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(n / rows_per_bucket))
     cuts = F.percentile_approx(order_col, [i / buckets for i in range(1, buckets)] or [0.5], max(20_000, 10 * buckets))
     bounds = sorted(set(df.agg(cuts).first()[0] or []))
-    bound_array = F.array(*[F.lit(b) for b in bounds]).cast("array<bigint>")
-    bucketed = df.withColumn("_bucket", F.size(F.filter(bound_array, lambda b: b < F.col(order_col))))
+    bucketed = df.withColumn("_bucket", _bounds_below(bounds, F.col(order_col)))
     sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
     # One row per bucket: a window over it is tiny.
     offsets = sizes.select(
@@ -59,6 +58,20 @@ def dense_ids(
     )
 
 
+def _bounds_below(bounds: list[int], value: Column) -> Column:
+    """How many of the sorted ``bounds`` are below ``value``: first how many whole
+    stretches of them, then how many of the next one, so that a row is compared with
+    about twice the square root of their number."""
+    step = max(1, math.isqrt(len(bounds)))
+    stretches = [bounds[i : i + step] for i in range(0, len(bounds), step)] + [[]]
+
+    def below(values: Column) -> Column:
+        return F.size(F.filter(values.cast("array<bigint>"), lambda b: b < value))
+
+    whole = below(F.array(*[F.lit(s[-1]) for s in stretches if s]))
+    return whole * step + below(F.element_at(F.array(*[F.array(*map(F.lit, s)).cast("array<bigint>") for s in stretches]), whole + 1))
+
+
 def distinct_clients(journey: DataFrame) -> DataFrame:
     """One row per distinct ``clientId`` of the whole journey (null is one value)
     with ``last_seq``, the largest ``seq`` among its rows."""

@@ -16,7 +16,7 @@ fill.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kindred.functions.rating import rating_expr
@@ -119,11 +119,11 @@ def rate_interactions(counts: DataFrame, rules: str = "coded") -> DataFrame:
     return counts.withColumn("rating", rating_expr(rules))
 
 
-def _matched_keys(journey: DataFrame, catalog: DataFrame) -> DataFrame:
-    """(clientId, eventType, sku, n) per (event group, catalog line) match.
+def matched_keys(journey: DataFrame, catalog: DataFrame, *measures: Column) -> DataFrame:
+    """(clientId, eventType, sku, measures) per (event group, catalog line) match.
 
     Tracked rows with a client and a key are first reduced to one row per
-    (clientId, eventType, eventData) with the number of timed rows -- a map-side
+    (clientId, eventType, eventData) with the aggregates ``measures`` -- a map-side
     partial aggregate, so a visitor repeating one action (or an automated client
     sending thousands of views) shrinks before any shuffle. Then one equi-join on
     (key kind, key) against the catalog's URL and SKU keys, each line with a SKU
@@ -136,7 +136,7 @@ def _matched_keys(journey: DataFrame, catalog: DataFrame) -> DataFrame:
             & F.col("eventData").isNotNull()
         )
         .groupBy("clientId", "eventType", "eventData")
-        .agg(F.count("dateHourMinute").alias("n"))
+        .agg(*measures)
         .withColumn(
             "key_kind",
             F.when(F.col("eventType") == F.lit(PAGEVIEW), F.lit("url")).otherwise(F.lit("sku")),
@@ -162,14 +162,19 @@ def _matched_keys(journey: DataFrame, catalog: DataFrame) -> DataFrame:
         & (keyed["eventData"] == catalog_keys["key"]),
         "inner",
     )
-    return joined.select("clientId", "eventType", "sku", "n")
+    return joined.drop("key_kind", "catalog_key_kind", "key", "eventData")
+
+
+def _timed_keys(journey: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Matched event groups with ``n``, the number of their timed rows."""
+    return matched_keys(journey, catalog, F.count("dateHourMinute").alias("n"))
 
 
 def matched_event_counts(journey: DataFrame, catalog: DataFrame) -> DataFrame:
     """Equal to ``count_events(union_events(journey, catalog))``, computed from
-    pre-aggregated events (see ``_matched_keys``)."""
+    pre-aggregated events (see ``matched_keys``)."""
     return (
-        _matched_keys(journey, catalog)
+        _timed_keys(journey, catalog)
         .groupBy("clientId", "eventType", "sku")
         .agg(F.sum("n").cast("bigint").alias("count"))
     )
@@ -182,7 +187,7 @@ def interaction_counts(journey: DataFrame, catalog: DataFrame) -> DataFrame:
     counts per (clientId, sku) over the pre-aggregated matches.
     """
     return (
-        _matched_keys(journey, catalog)
+        _timed_keys(journey, catalog)
         .groupBy("clientId", "sku")
         .agg(
             *[

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kindred.functions.requests import request_sku
@@ -89,9 +91,10 @@ def explode_related(nested: DataFrame) -> DataFrame:
     )
 
 
-def unique_requests(requests: DataFrame) -> DataFrame:
-    """One row per ``request_id``: repeated log rows of one request are copies."""
-    return requests.groupBy("request_id").agg(F.any_value("body").alias("body"))
+def unique_requests(requests: DataFrame, *columns: str) -> DataFrame:
+    """One row per ``request_id``, with its ``body`` and further ``columns``: repeated
+    log rows of one request are copies."""
+    return requests.groupBy("request_id").agg(*[F.any_value(c).alias(c) for c in ("body", *columns)])
 
 
 def lookup_related(requests: DataFrame, nested: DataFrame) -> DataFrame:
@@ -118,6 +121,49 @@ def lookup_related(requests: DataFrame, nested: DataFrame) -> DataFrame:
     return answered.unionByName(unusable)
 
 
+def run_live_at(requests: DataFrame, runs: list[tuple[str, dt.datetime]]) -> DataFrame:
+    """Add to ``requests`` the ``run_id`` that was live at ``received_at``, null before
+    the first run.
+
+    ``runs`` (id and the moment of going live, no two at one moment) is in order of
+    time. A calendar with a row for each run on each day it was live turns the search
+    for the latest earlier run into an equi-join on the day: a request meets the few runs
+    of its own day, however long the history is. Later days count as the last run's.
+    """
+    spark = requests.sparkSession
+    ends = [moment for _, moment in runs[1:]] + [None]
+    calendar = spark.createDataFrame([(r, m, e) for (r, m), e in zip(runs, ends)], "run_id string, live_from timestamp, live_until timestamp")
+
+    def day(moment: Column) -> Column:
+        return F.floor(F.unix_micros(moment) / 86_400_000_000)
+
+    last_day = F.coalesce(day(F.col("live_until")), day(F.col("live_from")))
+    calendar = calendar.withColumn("day", F.explode(F.sequence(day(F.col("live_from")), last_day)))
+    last = F.lit(runs[-1][1]).cast("timestamp") if runs else F.lit(None).cast("timestamp")
+    asked = requests.withColumn("day", F.least(day(F.col("received_at")), day(last)))
+    live = (F.col("received_at") >= F.col("live_from")) & (F.col("live_until").isNull() | (F.col("received_at") < F.col("live_until")))
+    joined = asked.join(F.broadcast(calendar.withColumnRenamed("day", "live_day")), (F.col("day") == F.col("live_day")) & live, "left")
+    return joined.drop("day", "live_day", "live_from", "live_until")
+
+
+def answer_from_live_runs(requests: DataFrame, runs: list[tuple[str, dt.datetime]], lists: DataFrame) -> DataFrame:
+    """Answer each distinct request from the run that was live when it arrived.
+
+    ``lists`` holds ``run_id, sku, related_skus``, one row per run and SKU. Returns
+    ``request_id, sku, run_id, found, related_skus``. A SKU without a list in the live
+    run is not found, whatever other runs hold.
+    """
+    asked = unique_requests(requests, "received_at").select("request_id", request_sku(F.col("body")).alias("sku"), "received_at")
+    asked = run_live_at(asked, runs).select("request_id", "sku", "run_id")
+    lists = lists.select(F.col("run_id").alias("list_run"), F.col("sku").alias("list_sku"), "related_skus")
+    # Requests that no list can answer skip the join instead of crowding its null keys.
+    usable = F.col("sku").isNotNull() & F.col("run_id").isNotNull()
+    answered = asked.where(usable).join(lists, (F.col("sku") == F.col("list_sku")) & (F.col("run_id") == F.col("list_run")), "left")
+    answered = answered.select("request_id", "sku", "run_id", F.col("list_sku").isNotNull().alias("found"), "related_skus")
+    nothing = F.lit(None).cast(lists.schema["related_skus"].dataType).alias("related_skus")
+    return answered.unionByName(asked.where(~usable).select("*", F.lit(False).alias("found"), nothing))
+
+
 def skus_without_related(catalog: DataFrame, item_factors: DataFrame, nested: DataFrame) -> DataFrame:
     """``sku, reason, lines``: distinct non-null catalog SKUs that are not keys of
     the published lists. ``reason`` is ``not_in_model`` when no item row carries
@@ -175,6 +221,12 @@ def related_coverage_by_category(
     )
 
 
+def latest_lists(lists: DataFrame) -> DataFrame:
+    """``run_id, sku, related_skus``: of several lists of one run and SKU, the one with
+    the largest ``list_id``."""
+    return lists.groupBy("run_id", "sku").agg(F.max_by("related_skus", "list_id").alias("related_skus"))
+
+
 def published_list_changes(lists: DataFrame, old_run: str | None, new_run: str | None) -> DataFrame:
     """How each SKU's related products changed between two published runs.
 

@@ -3,10 +3,9 @@
 All-pairs top-k is quadratic, and MLlib's ALS model has no item-to-item search,
 so the exact operator is a blocked matrix product:
 
-1. the query side is hashed into blocks sized so every core gets work (at most
-   ``DEFAULT_BLOCK_ROWS`` vectors), the candidate side into large blocks of up
-   to ``DEFAULT_RIGHT_BLOCK_ROWS`` vectors -- hashing unique ids keeps block sizes
-   even whatever the key distribution;
+1. both sides are hashed into blocks, as many as copy the fewest vectors within the
+   memory of a task (``block_counts``) -- hashing unique ids keeps block sizes even
+   whatever the key distribution;
 2. every query block meets every candidate block in one group keyed by the block
    pair; a side is replicated once per block of the other side, never per row;
 3. each group multiplies its two matrices with NumPy in an Arrow-batched
@@ -43,17 +42,28 @@ from kindred.functions.vectors import is_nonzero_vector
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DEFAULT_BLOCK_ROWS = 8192
-DEFAULT_RIGHT_BLOCK_ROWS = 131072
+MOST_GROUP_ROWS = 131_072
 MIN_BLOCK_ROWS = 256
 SCORE_DECIMALS = 9
 
 
-def left_block_rows(n_left: int, parallelism: int) -> int:
-    """Rows per left block: enough blocks to give every core about two groups,
-    never more than ``DEFAULT_BLOCK_ROWS`` rows (memory per group) nor fewer
-    than ``MIN_BLOCK_ROWS`` (per-group overhead)."""
-    spread = math.ceil(max(1, n_left) / max(1, 2 * parallelism))
-    return max(MIN_BLOCK_ROWS, min(DEFAULT_BLOCK_ROWS, spread))
+def block_counts(n_left: int, n_right: int, parallelism: int, most_rows: int = MOST_GROUP_ROWS) -> tuple[int, int]:
+    """How many blocks to cut each side into so that the fewest vectors are copied.
+
+    A left vector is copied for every right block and the other way round. A group may
+    hold ``most_rows`` vectors of both sides together, and there should be two groups
+    for every core, unless left blocks would fall below ``MIN_BLOCK_ROWS``.
+    """
+    n_left, n_right = max(1, n_left), max(1, n_right)
+    groups = min(2 * parallelism, math.ceil(n_left / MIN_BLOCK_ROWS))
+    least = math.floor(n_left / most_rows) + 1
+    choices = []
+    for left in range(least, max(4 * least, groups) + 1):
+        room = most_rows - math.ceil(n_left / left)
+        if room > 0:
+            right = max(math.ceil(n_right / room), math.ceil(groups / left))
+            choices.append((n_left * right + n_right * left, left, right))
+    return min(choices)[1:]
 
 
 def _block_of(id_col: Column, blocks: int) -> Column:
@@ -175,7 +185,7 @@ def blocked_top_k(
     block_rows: int | None = None,
     rank_col: str = "rank",
     out_right_id: str | None = None,
-    right_block_rows: int = DEFAULT_RIGHT_BLOCK_ROWS,
+    right_block_rows: int = MOST_GROUP_ROWS,
     size_hints: tuple[int, int] | None = None,
 ) -> DataFrame:
     """For every left row, the ``k`` best right rows by cosine or dot product.
@@ -193,9 +203,9 @@ def blocked_top_k(
     cosine = measure == "cosine"
     n_left, n_right = size_hints or (left.count(), right.count())
     if block_rows is None:
-        block_rows = left_block_rows(n_left, left.sparkSession.sparkContext.defaultParallelism)
-    lb_n = max(1, math.ceil(n_left / block_rows))
-    rb_n = max(1, math.ceil(n_right / right_block_rows))
+        lb_n, rb_n = block_counts(n_left, n_right, left.sparkSession.sparkContext.defaultParallelism)
+    else:
+        lb_n, rb_n = max(1, math.ceil(n_left / block_rows)), max(1, math.ceil(n_right / right_block_rows))
 
     lv = left.select(
         F.col(left_id).cast("bigint").alias("lid"),

@@ -20,6 +20,7 @@ from kindred.operators import interactions as inter
 from kindred.operators import publishing as pub
 from kindred.operators import similarity as sim
 from kindred.operators import approximate
+from kindred.plans.publication import answer_from_current_document, publish_document
 from kindred.sources import catalog_store, model_store, related_json, snapshots
 from kindred.sources.tables import Tables
 from kindred.workspace import materialize, scratch_path
@@ -90,11 +91,13 @@ def score_related_from_saved_model(
 ) -> DataFrame:
     """Saved item factors -> every product's ten related products; publishes the
     nested lookup document (anchors with a null SKU left out) and returns the
-    enriched rows."""
-    document_path = document_path or scratch_path(spark, "related_json")
-    t = Tables(spark, tables_dir)
-    enriched = materialize(_enriched(t), scratch_path(spark, "related_rows"))
-    related_json.write_related_json(pub.nest_related(enriched), document_path)
+    enriched rows. Without a path the document becomes the current one of the shop's
+    lasting place."""
+    enriched = materialize(_enriched(Tables(spark, tables_dir)), scratch_path(spark, "related_rows"))
+    if document_path is None:
+        publish_document(spark, tables_dir, pub.nest_related(enriched), "saved_model")
+    else:
+        related_json.write_related_json(pub.nest_related(enriched), document_path)
     return enriched
 
 
@@ -104,16 +107,17 @@ def serve_related_lookup(
     """Answer the request log in bulk from the currently published document.
 
     The document is read when the job runs, so a new publication is picked up by
-    the next job. When no document path is given, the document is published
-    from the saved model first. Answers are written as a table keyed by
-    ``request_id``.
+    the next job. When no document path is given, the saved model's document is made
+    the current one first (``publication.answer_from_current_document`` answers from
+    what is there). Answers are written as a table keyed by ``request_id``.
     """
-    if document_path is None:
-        document_path = scratch_path(spark, "related_json")
-        score_related_from_saved_model(spark, tables_dir, document_path)
     answers_path = answers_path or scratch_path(spark, "lookup_answers")
-    nested = related_json.read_related_nested(spark, document_path)
-    answers = pub.lookup_related(Tables(spark, tables_dir).requests(), nested)
+    if document_path is None:
+        score_related_from_saved_model(spark, tables_dir)
+        answers = answer_from_current_document(spark, tables_dir)
+    else:
+        nested = related_json.read_related_nested(spark, document_path)
+        answers = pub.lookup_related(Tables(spark, tables_dir).requests(), nested)
     answers.write.mode("overwrite").parquet(answers_path)
     return spark.read.parquet(answers_path)
 

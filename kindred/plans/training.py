@@ -21,7 +21,8 @@ from kindred.operators import search
 from kindred.operators import similarity as sim
 from kindred.operators import training as tr
 from kindred.plans.preparation import PreparedRun, prepare_run
-from kindred.sources import model_store, related_json, snapshots
+from kindred.plans.publication import publish_document
+from kindred.sources import model_store, snapshots
 from kindred.sources.tables import Tables
 from kindred.workspace import materialize, scratch_path, stable_path
 
@@ -184,13 +185,15 @@ def daily_training_run(
     run_date: dt.date | None = None,
     out_dir: str | None = None,
     log_dir: str | None = None,
+    place: str | None = None,
 ) -> DataFrame:
     """The scheduled end-to-end job.
 
     Reads catalog and clickstream with fixed schemas (failing on a missing
     column), writes the catalog with its ids, runs the random search on one
     shared split, refits the winner on all positive cells and saves the model,
-    overwrites the related-items JSON document and publishes the run (catalog,
+    makes the related-items JSON document the current one of the shop's lasting place
+    (``place``), which lookups read, and publishes the run (catalog,
     related items, winning settings, MAP@5, run date) as a snapshot under its run
     id. Returns the published related rows.
     """
@@ -212,7 +215,7 @@ def daily_training_run(
     published = snapshots.read_artifact(spark, snapshot_dir, "related_items", run_id).drop(
         "run_id", "run_date"
     )
-    related_json.write_related_json(pub.nest_related(published), f"{out_dir}/related_items_json")
+    publish_document(spark, tables_dir, pub.nest_related(published), run_id, place=place)
     snapshots.write_artifact(
         inputs.run.catalog.drop("run_id"), snapshot_dir, "catalog", run_id, run_date
     )

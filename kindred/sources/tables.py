@@ -172,10 +172,11 @@ def read_trials(spark: SparkSession, path: str) -> DataFrame:
 def read_published_lists(spark: SparkSession, path: str) -> DataFrame:
     """The related-products lists of the runs kept so far, one row per run and SKU."""
     raw = spark.read.parquet(path)
-    require_columns(raw, ("list_id", "run_id", "sku", "related_skus"), "published lists")
+    require_columns(raw, ("list_id", "run_id", "published_at", "sku", "related_skus"), "published lists")
     return raw.select(
         F.col("list_id").cast("bigint").alias("list_id"),
         F.col("run_id").cast("string").alias("run_id"),
+        F.col("published_at").cast("timestamp").alias("published_at"),
         F.col("sku").cast("string").alias("sku"),
         F.col("related_skus").cast("array<string>").alias("related_skus"),
     )
