@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import uuid
 
@@ -11,7 +12,7 @@ from pyspark.sql import types as T
 from kindred.operators import interactions as inter
 from kindred.operators.publishing import lookup_related
 from kindred.sources.tables import Tables
-from kindred.streaming import interaction_counts, landing, related_lookup
+from kindred.streaming import interaction_counts, landing, live_lookup, related_lookup
 
 
 def _source(spark, df, folder, parts):
@@ -79,3 +80,29 @@ def test_late_requests_are_answered(spark, sf0001, scratch_dir):
     related_lookup.serve_continuously(stream, lists, f"{base}/answers", f"{base}/ckpt").awaitTermination()
     answered = spark.read.parquet(f"{base}/answers")
     assert answered.count() == requests.select("request_id").distinct().count()
+
+
+def test_runs_published_on_the_way_are_used(spark, scratch_dir):
+    """Made-up requests and runs: a run arrives in two parts, the second after a restart."""
+    base = os.path.join(scratch_dir, uuid.uuid4().hex)
+    noon = dt.datetime(2024, 5, 1, 12, tzinfo=dt.timezone.utc)
+    request_schema = "request_id bigint, received_at timestamp, body string"
+    list_schema = "list_id bigint, run_id string, published_at timestamp, sku string, related_skus array<string>"
+
+    def arrive(requests: list[tuple], lists: list[tuple]) -> dict:
+        rows = [(i, noon + dt.timedelta(hours=h), '{"sku": "%s"}' % sku) for i, h, sku in requests]
+        spark.createDataFrame(rows, request_schema).coalesce(1).write.mode("append").parquet(f"{base}/requests")
+        rows = [(i, run, noon + dt.timedelta(hours=h), sku, [found]) for i, run, h, sku, found in lists]
+        spark.createDataFrame(rows, list_schema).coalesce(1).write.mode("append").parquet(f"{base}/lists")
+        streams = [
+            spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{base}/{name}") for name, schema in (("requests", request_schema), ("lists", list_schema))
+        ]
+        live_lookup.answer_from_runs_as_published(*streams, f"{base}/place", f"{base}/answers", f"{base}/ckpt").awaitTermination()
+        answers = live_lookup.read_answers(spark, f"{base}/answers").collect()
+        assert len(answers) == len({r.request_id for r in answers})
+        return {r.request_id: (r.run_id, r.related_skus) for r in answers}
+
+    first = arrive([(1, -1, "A"), (2, 1, "A"), (2, 1, "A"), (3, 1, "B")], [(1, "r1", 0, "A", "x")])
+    assert first == {1: (None, None), 2: ("r1", ["x"]), 3: ("r1", None)}
+    later = arrive([(2, 1, "A"), (4, 2, "B"), (5, 6, "A")], [(3, "r1", 0, "B", "y"), (2, "r1", 0, "B", "old"), (4, "r2", 5, "A", "z")])
+    assert later == first | {4: ("r1", ["y"]), 5: ("r2", ["z"])}
