@@ -8,7 +8,7 @@ with confidence ``c = alpha * rating``. ``Y'Y`` is summed once for all visitors.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -22,20 +22,20 @@ from kindred.workspace import materialize
 ROWS_PER_BLOCK = 100_000
 
 
-def item_matrix(item_factors: DataFrame) -> np.ndarray | None:
-    """``Y'Y`` of all items, added up by the tasks; None without items."""
+def sum_of_products(table: DataFrame, rows: Callable[[pd.DataFrame], np.ndarray]) -> np.ndarray | None:
+    """``M'M`` for the matrix ``M`` whose rows ``rows`` makes of each batch of ``table``,
+    added up by the tasks; None without rows."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = 0.0
         for batch in batches:
             if len(batch):
-                vectors = np.stack(batch["features"])
-                total = total + vectors.T @ vectors
+                matrix = rows(batch)
+                total = total + matrix.T @ matrix
         if np.ndim(total):
             yield pd.DataFrame({"cell": np.arange(total.size), "value": total.ravel()})
 
-    vectors = item_factors.select(F.col("features").cast("array<double>").alias("features"))
-    cells = vectors.mapInPandas(run, "cell int, value double").groupBy("cell").agg(F.sum("value").alias("value")).toPandas()
+    cells = table.mapInPandas(run, "cell int, value double").groupBy("cell").agg(F.sum("value").alias("value")).toPandas()
     side = round(len(cells) ** 0.5)
     return cells.sort_values("cell")["value"].to_numpy().reshape(side, side) if side else None
 
@@ -56,7 +56,8 @@ def visitor_factors(
     products than that is dealt over several tasks, which send sums of factors x
     factors instead of vectors.
     """
-    shared = item_matrix(item_factors)
+    vectors = item_factors.select(F.col("features").cast("array<double>").alias("features"))
+    shared = sum_of_products(vectors, lambda batch: np.stack(batch["features"]))
     schema = "clientId string, features array<double>"
     if shared is None:
         return pairs.sparkSession.createDataFrame([], schema)

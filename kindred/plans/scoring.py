@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from kindred.operators import actions as act
 from kindred.operators import evaluation as ev
-from kindred.operators import ids
+from kindred.operators import ids, new_products
 from kindred.operators import interactions as inter
 from kindred.operators import publishing as pub
 from kindred.operators import similarity as sim
@@ -135,6 +135,17 @@ def skus_without_related(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pub.skus_without_related(t.catalog(), items, nested)
 
 
+def related_for_new_products(spark: SparkSession, tables_dir: str, report_path: str | None = None) -> DataFrame:
+    """Ten related products, found by catalog attributes, for every SKU that the saved
+    model has no vector for, and for a tenth of the others as a test. How well the
+    tested lists fit is written to ``report_path``."""
+    t = Tables(spark, tables_dir)
+    placed = new_products.place_products(t.catalog(), t.item_factors())
+    related = materialize(new_products.related_for_new_products(placed, RELATED_K))
+    materialize(new_products.fit_of_tested_lists(placed, related), report_path)
+    return related
+
+
 def _split(t: Tables, seed: str = "42") -> DataFrame:
     """The seeded split of the rated pairs, written once: the evaluation reads it
     for seen items, held-out items and the visitors to score."""
