@@ -24,7 +24,7 @@ SHARD_ROWS = 8_192
 QUERY_ROWS = 2_048
 LINKS = 16
 CANDIDATES = 48
-BEAM = 64
+BEAM = 128
 EXPANDED = 4
 
 
