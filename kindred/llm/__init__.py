@@ -12,6 +12,9 @@ Every module holds one operator that takes and returns DataFrames:
 * ``mixing``           -- sample sources to target weights
 * ``language_model``   -- n-gram log-probability of every document
 * ``graph_search``     -- approximate nearest neighbours by small-world graphs
+* ``pivot_clustering`` -- centroids of vectors, by exact integer distances
+* ``source_divergence`` -- how the word use of sources differs
+* ``passages``         -- remove passages that stand more than once
 
 ``queries`` applies each of them to the tables of a folder.
 """
