@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the backtests and for published runs."""
 
-from kindred.plans.preparation_sql import MATCHED_EVENTS_SQL, TRAIN_TEST_SPLIT_SQL
+from kindred.plans.preparation_sql import CODED_RATINGS_SQL, MATCHED_EVENTS_SQL, TRAIN_TEST_SPLIT_SQL
 
 RECENCY_WEIGHTS_SQL = f"""
 WITH timed AS (
@@ -53,3 +53,21 @@ SELECT a.request_id, a.sku, r.run_id, l.sku IS NOT NULL AS found, l.related_skus
 FROM asked a ASOF LEFT JOIN runs r ON a.received_at >= r.live_from
 LEFT JOIN lists l ON l.run_id = r.run_id AND l.sku = a.sku
 """
+
+CO_LIKED_PRODUCTS_SQL = f"""
+WITH liked AS MATERIALIZED (SELECT clientId, sku FROM ({CODED_RATINGS_SQL}) r WHERE rating > 0),
+n AS (SELECT count(DISTINCT clientId)::DOUBLE AS n FROM liked),
+sizes AS (SELECT sku, count(*) AS visitors FROM liked GROUP BY sku),
+pairs AS (SELECT x.sku, y.sku AS related_sku, count(*) AS shared FROM liked x JOIN liked y ON x.clientId = y.clientId AND x.sku <> y.sku GROUP BY ALL),
+cells AS (
+    SELECT p.*, n, least(a.visitors, b.visitors) AS a, greatest(a.visitors, b.visitors) AS b
+    FROM pairs p JOIN sizes a ON a.sku = p.sku JOIN sizes b ON b.sku = p.related_sku, n WHERE shared * n > a.visitors * b.visitors),
+scored AS (
+    SELECT sku, related_sku, shared, 2 * (shared * ln(shared * n / (a * b))
+           + CASE WHEN a > shared THEN (a - shared) * ln((a - shared) * n / (a * (n - b))) ELSE 0 END
+           + CASE WHEN b > shared THEN (b - shared) * ln((b - shared) * n / ((n - a) * b)) ELSE 0 END
+           + CASE WHEN n - a - b + shared > 0 THEN (n - a - b + shared) * ln((n - a - b + shared) * n / ((n - a) * (n - b))) ELSE 0 END) AS score
+    FROM cells)
+SELECT sku, row_number() OVER (PARTITION BY sku ORDER BY round(score, 6) DESC, related_sku) AS rank, related_sku, shared, score
+FROM scored QUALIFY rank <= 10
+"""

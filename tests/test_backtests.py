@@ -30,6 +30,13 @@ def test_job_matches_sql(spark, request, job, statement, tables):
     assert_same(job(spark, folder), duck(folder), statement)
 
 
+@pytest.mark.parametrize("tables,busy_visitor", [("sf001", 500), ("sf001", 20), ("sf0001", 3), ("odd", 500), ("odd", 1), ("odd", 0)])
+def test_co_liked_products_match_sql(spark, request, tables, busy_visitor):
+    """Whether visitors count as busy or not."""
+    folder = request.getfixturevalue(tables)
+    assert_same(backtests.co_liked_products(spark, folder, busy_visitor), duck(folder), backtests_sql.CO_LIKED_PRODUCTS_SQL)
+
+
 def test_event_times(spark):
     texts = ["202609011205", "2026-09-01 12:05", "202602300000", "202609012400", "2026-09-01 1205", "202609011205\n", " 202609011205", "٢٠٢٦٠٩٠١١٢٠٥", "", None]
     spark.conf.set("spark.sql.session.timeZone", "Europe/Paris")
