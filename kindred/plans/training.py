@@ -102,6 +102,34 @@ def fit_als(
     return tr.fit_als(run.cells, factors, iterations, regularization, alpha, seed)
 
 
+def refresh_model(
+    spark: SparkSession,
+    tables_dir: str,
+    sweeps: int = 3,
+    regularization: float = 0.01,
+    alpha: float = 40.0,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Bring the saved model up to date with the clickstream in a few sweeps that start
+    from its own factors, matched by SKU and visitor key as ids change between runs.
+
+    Stores under ``out_dir`` the model with its keys (``models``) and the loss after every
+    sweep (``losses``: ``sweep, loss``). Returns ``side, id, features``.
+    """
+    t = Tables(spark, tables_dir)
+    out_dir = out_dir or scratch_path(spark, "refreshed")
+    run = prepare_run(t.journey(), t.catalog(), "coded", f"{out_dir}/prepared")
+    # Lines of one SKU have equal vectors, so any of them will do.
+    by_sku = t.item_factors().groupBy("sku").agg(F.min_by("features", "product_int_id").alias("features"))
+    by_client = t.client_factors().groupBy("clientId").agg(F.min_by("features", "client_int_id").alias("features"))
+    items = run.catalog.join(by_sku, "sku").select(F.col("product_int_id").alias("id"), "features")
+    clients = run.clients.join(by_client, "clientId").select(F.col("client_int_id").alias("id"), "features")
+    factors, losses = tr.refresh_factors(run.cells, items, clients, sweeps, regularization, alpha, FIT_SEED)
+    model_store.save_model(*tr.model_tables(factors, run.catalog, run.clients), f"{out_dir}/models", "related_products")
+    spark.createDataFrame(losses, "sweep int, loss double").coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/losses")
+    return factors
+
+
 def _winner(scored: DataFrame) -> dict:
     row = search.best_trial(scored).first()
     if row is None:
