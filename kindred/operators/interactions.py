@@ -186,9 +186,13 @@ def interaction_counts(journey: DataFrame, catalog: DataFrame) -> DataFrame:
     but with one shuffle for the counts: a grouped sum of four conditional
     counts per (clientId, sku) over the pre-aggregated matches.
     """
+    return wide_counts(_timed_keys(journey, catalog))
+
+
+def wide_counts(matched: DataFrame) -> DataFrame:
+    """One row per (clientId, sku) with a column per tracked event type, the sum of ``n``."""
     return (
-        _timed_keys(journey, catalog)
-        .groupBy("clientId", "sku")
+        matched.groupBy("clientId", "sku")
         .agg(
             *[
                 F.coalesce(F.sum(F.when(F.col("eventType") == F.lit(t), F.col("n"))), F.lit(0))

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from kindred.functions.split import train_flag
 from kindred.operators import actions as act
 from kindred.operators import evaluation as ev
+from kindred.operators import ids
+from kindred.operators import monthly_backtest as monthly
 from kindred.operators import publishing as pub
 from kindred.operators import search
 from kindred.operators import similarity as sim
@@ -130,6 +132,23 @@ def refresh_model(
     return factors
 
 
+def monthly_backtest(
+    spark: SparkSession,
+    tables_dir: str,
+    factors: int = 100,
+    iterations: int = 15,
+    regularization: float = 0.01,
+    alpha: float = 40.0,
+) -> DataFrame:
+    """How well a model of all earlier months foretells what visitors newly turn to in a
+    month, beside plain best-sellers."""
+    t = Tables(spark, tables_dir)
+    journey = t.journey()
+    catalog = materialize(ids.catalog_ids(t.catalog()))
+    settings = tr.Settings(factors, iterations, regularization, alpha)
+    return monthly.monthly_backtest(journey, catalog, materialize(ids.client_ids(journey)), settings, FIT_SEED)
+
+
 def _winner(scored: DataFrame) -> dict:
     row = search.best_trial(scored).first()
     if row is None:
