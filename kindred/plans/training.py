@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from kindred.functions.split import train_flag
 from kindred.operators import actions as act
+from kindred.operators import certainty
 from kindred.operators import evaluation as ev
 from kindred.operators import ids
 from kindred.operators import monthly_backtest as monthly
@@ -80,7 +81,18 @@ def draw_search_trials(
 def random_search(spark: SparkSession, tables_dir: str, log_dir: str | None = None) -> DataFrame:
     """MAP@5 of every search_trials setting on one shared split."""
     t = Tables(spark, tables_dir)
-    return _search(spark, t, search_inputs(t.journey(), t.catalog()), log_dir)
+    return _search(spark, t, search_inputs(t.journey(), t.catalog()), log_dir).drop("visitor_scores")
+
+
+def trial_certainty(
+    spark: SparkSession, tables_dir: str, resamples: int = 1000, seed: int = 42, log_dir: str | None = None
+) -> DataFrame:
+    """An interval for every setting's MAP@5, and how often it would win with other
+    visitors, from resamples of the visitors that the random search scored."""
+    t = Tables(spark, tables_dir)
+    scored = _search(spark, t, search_inputs(t.journey(), t.catalog()), log_dir)
+    scores = {r["trial"]: spark.read.parquet(r["visitor_scores"]) for r in scored.collect()}
+    return certainty.trial_certainty(scored, scores, resamples, seed)
 
 
 def best_trial(spark: SparkSession, tables_dir: str, log_dir: str | None = None) -> DataFrame:
