@@ -6,9 +6,15 @@ journey, then merged: existing keys add the day's count, new keys are inserted.
 Counts are additive, so the merged table equals a recount of the whole history
 whatever order the batches arrive in.
 
-Storage is copy-on-write: every merge writes a new version folder and then
-appends (batch date, version) to a small merge log. A version without a log
-entry is ignored, so a merge that stops half-way leaves the table as it was; a
+Keys are spread over buckets by a hash, and a bucket is a few layers of change files: a
+merge adds one layer to each bucket that its keys fall into and leaves the files of all
+others as they are. It takes up those of the bucket's newest layers that are not much
+larger than what it brings, so layers grow in size with their age: a bucket has about
+log(merges) of them, and a count is rewritten about as often. Reading adds the layers up.
+
+Every merge writes its layers into a new version folder, then the list of all live
+layers, and last appends (batch date, version) to a small merge log. A version without a
+log entry is ignored, so a merge that stops half-way leaves the table as it was; a
 batch already in the log is skipped, so merging it again changes nothing; after
 a stop, the next run starts with the first unmerged date.
 """
@@ -22,10 +28,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kindred.operators.interactions import matched_event_counts
+from kindred.workspace import materialize
 
 KEYS = ["clientId", "eventType", "sku"]
 COUNTS_SCHEMA = "clientId string, eventType string, sku string, count bigint"
 LOG_SCHEMA = "batch_date date, version int"
+LAYERS_SCHEMA = "bucket int, version int, rows bigint"
+BUCKETS = 32
+# A merge takes up a layer of at most this many times the rows that it brings.
+TAKEN_UP = 2
 
 
 def arrival_date(ts: F.Column) -> F.Column:
@@ -33,26 +44,18 @@ def arrival_date(ts: F.Column) -> F.Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
-def merge_counts(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Upsert ``batch`` counts into ``current``: add on matching keys, insert new ones.
-
-    Keys may hold nulls only where ``count_events`` keeps them (never here), so
-    a plain equi-join on the three keys is exact.
-    """
-    b = batch.select(*KEYS, F.col("count").alias("delta"))
-    return current.join(b, KEYS, "full_outer").select(
-        *KEYS,
-        (F.coalesce(F.col("count"), F.lit(0)) + F.coalesce(F.col("delta"), F.lit(0)))
-        .cast("bigint")
-        .alias("count"),
-    )
+def add_up(counts: DataFrame, *keys: str) -> DataFrame:
+    """One row per key with its whole count."""
+    return counts.groupBy(*keys, *KEYS).agg(F.sum("count").cast("bigint").alias("count"))
 
 
 class CountsTable:
-    """A versioned counts table with a merge log, under one folder."""
+    """A counts table in layers with a merge log, under one folder. ``buckets`` is for a
+    new table; another number later gives the same counts from more layers."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS):
         self.spark = spark
+        self.buckets = buckets
         self.folder = folder.rstrip("/")
         self.log_path = f"{self.folder}/_merge_log"
         self._log = None
@@ -74,11 +77,24 @@ class CountsTable:
         entries = self.log()
         return max(r["version"] for r in entries) if entries else None
 
-    def read(self) -> DataFrame:
+    def layers(self) -> list:
+        """The live layers, newest first; a few per bucket. ``rows`` counts what the merged
+        batches brought, so keys that came again count again."""
         version = self.current_version()
         if version is None:
-            return self.spark.createDataFrame([], COUNTS_SCHEMA)
-        return self.spark.read.schema(COUNTS_SCHEMA).parquet(f"{self.folder}/v{version}")
+            return []
+        stored = self.spark.read.schema(LAYERS_SCHEMA).parquet(f"{self.folder}/layers/v{version}")
+        return stored.orderBy(F.desc("version"), "bucket").collect()
+
+    def _rows(self, layers: list) -> DataFrame:
+        if not layers:
+            return self.spark.createDataFrame([], f"{COUNTS_SCHEMA}, bucket int")
+        paths = [f"{self.folder}/counts/version={r['version']}/bucket={r['bucket']}" for r in layers]
+        reader = self.spark.read.schema(f"{COUNTS_SCHEMA}, bucket int").option("basePath", f"{self.folder}/counts")
+        return reader.parquet(*paths).select(*KEYS, "count", "bucket")
+
+    def read(self) -> DataFrame:
+        return add_up(self._rows(self.layers()))
 
     def merge(self, batch_dates: list[dt.date], batch_counts: DataFrame) -> bool:
         """Merge the counts of the given, not yet merged, arrival dates as one
@@ -87,7 +103,25 @@ class CountsTable:
         if not pending:
             return False
         version = (self.current_version() or 0) + 1
-        merge_counts(self.read(), batch_counts).write.mode("overwrite").parquet(f"{self.folder}/v{version}")
+        bucket = F.pmod(F.xxhash64(*KEYS), F.lit(self.buckets)).cast("int").alias("bucket")
+        batch = materialize(batch_counts.select(*KEYS, "count", bucket), f"{self.folder}/arrivals/v{version}")
+        brought = {r["bucket"]: r["count"] for r in batch.groupBy("bucket").count().collect()}
+        kept, taken, closed = [], [], set()
+        for layer in self.layers():
+            at = layer["bucket"]
+            if at in brought and at not in closed and layer["rows"] <= TAKEN_UP * brought[at]:
+                taken.append(layer)
+                brought[at] += layer["rows"]
+            else:
+                closed.add(at)
+                kept.append(tuple(layer))
+        if brought:
+            # Few files per bucket, yet a bucket too large for one task is split.
+            counts = add_up(batch.unionByName(self._rows(taken)), "bucket").hint("rebalance", "bucket")
+            counts.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.folder}/counts/version={version}")
+            kept += [(at, version, rows) for at, rows in brought.items()]
+        layers = self.spark.createDataFrame(kept, LAYERS_SCHEMA)
+        layers.coalesce(1).write.mode("overwrite").parquet(f"{self.folder}/layers/v{version}")
         entries = self.spark.createDataFrame([(d, version) for d in pending], LOG_SCHEMA)
         entries.coalesce(1).write.mode("append").parquet(self.log_path)
         self._log = None
