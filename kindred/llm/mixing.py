@@ -2,8 +2,9 @@
 
 A source whose target is r times its size gives floor(r) whole copies of every
 document. The remaining share p of its words is a Pareto order sample: each document
-has a fixed random number u, and those with the smallest odds ratio
-(u / (1 - u)) / (p / (1 - p)) are taken until the target is met.
+has a fixed random number u and inclusion odds w * p / (1 - p), where w is its own
+weight, and those with the smallest (u / (1 - u)) / (w * p / (1 - p)) are taken until
+the target is met.
 """
 
 from __future__ import annotations
@@ -55,11 +56,14 @@ def mix_sources(
     source_column: str = "source",
     most_copies: int = 3,
     seed: int = 42,
+    worth: Column | None = None,
 ) -> DataFrame:
     """Decide how often each document goes into the mix.
 
     ``weights`` has ``source`` and ``weight`` (above 0), one row for each source;
-    without it ``cycle_weights`` holds. Returns ``documents`` and a struct column
+    without it ``cycle_weights`` holds. ``worth`` is the weight of a document within its
+    source (1 where it is null, not finite or not above 0); by default it grows with the
+    logarithm of the words, so that fuller texts are likelier. Returns ``documents`` and a struct column
     ``mix`` with ``size`` (words), ``source_size``, ``target`` (words that the mix
     should take from the source) and ``copies`` (0 to ``most_copies``).
 
@@ -71,8 +75,11 @@ def mix_sources(
     whole = F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row")
     key = F.xxhash64(F.lit(seed), F.col(id_column).cast("string"), F.col(text_column))
     uniform = (F.shiftrightunsigned(key, 11) + F.lit(0.5)) / F.lit(float(1 << 53))
+    size = word_count(F.col(text_column))
+    worth = (worth if worth is not None else 1 + F.log1p(size)).cast("double")
+    worth = F.when((worth > 0) & (worth < float("inf")), worth).otherwise(1.0)
     sized = documents.select(
-        whole, F.col(source_column).cast("string").alias("source"), uniform.alias("u"), word_count(F.col(text_column)).alias("size")
+        whole, F.col(source_column).cast("string").alias("source"), uniform.alias("u"), size.alias("size"), worth.alias("worth")
     )
     rows = materialize(sized.drop("row"))
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
@@ -87,7 +94,7 @@ def mix_sources(
 def _with_plan(rows: DataFrame, plan: DataFrame) -> DataFrame:
     """Join each row to its source's plan; ``ratio`` is its place in the Pareto order."""
     joined = rows.join(plan.withColumnRenamed("source", "of"), F.expr("source <=> of")).drop("of")
-    return joined.withColumn("ratio", F.try_divide(F.col("u") / (1 - F.col("u")), F.col("share") / (1 - F.col("share"))))
+    return joined.withColumn("ratio", F.try_divide(F.col("u") / (1 - F.col("u")), F.col("worth") * F.col("share") / (1 - F.col("share"))))
 
 
 def _drawn() -> Column:

@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from kindred.llm import language_model, line_dedup, mixing, near_duplicates, packing, quality, token_counts
 from kindred.llm.words import split_words, text_slices
@@ -289,3 +290,16 @@ def test_chunks_cover_whole_texts():
     assert counts.tolist() == [1, 1, 2, 1 + -(-(254 * 9 - 256) // 192)]
     last = chunks[-1]
     assert last[last > 0].tobytes() == texts[3][192 * (counts[3] - 1) :]
+
+
+def test_mix_draws_by_document_weight(spark):
+    """Half of source a is drawn; documents with four times the odds of the others then
+    have a chance of 2/3 against 1/3."""
+    rows = [(n, f"w{n} x y z", "ab"[n % 2]) for n in range(8000)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    weights = spark.createDataFrame([("a", 1.0), ("b", 3.0)], "source string, weight double")
+    worth = F.when(F.col("doc_id") % 4 == 0, 4.0).when(F.col("doc_id") % 4 == 2, float("nan"))
+    mixed = mixing.mix_sources(documents, weights, worth=worth).where("source = 'a'")
+    drawn = {r[0]: r[1] for r in mixed.groupBy(F.col("doc_id") % 4).agg(F.avg("mix.copies")).collect()}
+    assert abs(drawn[0] - 2 / 3) < 0.04 and abs(drawn[2] - 1 / 3) < 0.04
+    assert abs(drawn[0] + drawn[2] - 1) < 0.001
