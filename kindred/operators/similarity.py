@@ -8,9 +8,11 @@ so the exact operator is a blocked matrix product:
    whatever the key distribution;
 2. every query block meets every candidate block in one group keyed by the block
    pair; a side is replicated once per block of the other side, never per row;
-3. each group multiplies its two matrices with NumPy in an Arrow-batched
+3. each group compares its two matrices with NumPy in an Arrow-batched
    ``cogroup(...).applyInPandas``, chunk by chunk with a running top-k, so a
-   group's memory stays bounded and it emits only ``k`` rows per query;
+   group's memory stays bounded and it emits only ``k`` rows per query. Chunks hold
+   vectors near each other; one that no query of a chunk can find a better
+   candidate in, by its centre and radius, is left out;
 4. a window per query id merges the per-group winners (``k`` per candidate
    block) into the final ranks; Spark runs it as a group-limited window.
 
@@ -43,6 +45,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DEFAULT_BLOCK_ROWS = 8192
 MOST_GROUP_ROWS = 131_072
+# Short vectors leave room for more rows: this many values, but not more rows than these.
+MOST_GROUP_VALUES = 8_388_608
+MOST_SHORT_ROWS = 524_288
 MIN_BLOCK_ROWS = 256
 SCORE_DECIMALS = 9
 
@@ -83,29 +88,49 @@ def _positions(ids: np.ndarray, wanted: np.ndarray) -> np.ndarray:
 
 
 CHUNK_ROWS = 512
-CHUNK_COLS = 16384
-
-
-def _chunk_top(key: np.ndarray, take: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per row, the ``take`` best columns by (key descending, column ascending),
-    as (rows x take) column and key arrays padded with -1 / -inf."""
-    n_rows, n_cols = key.shape
-    take = min(take, n_cols)
-    cols = np.full((n_rows, take), -1, dtype="int64")
-    keys = np.full((n_rows, take), -np.inf)
-    if take == 0 or n_rows == 0:
-        return cols, keys
-    # Everything at least as good as each row's take-th key, ties included.
-    kth = -np.partition(-key, take - 1, axis=1)[:, take - 1]
-    r, c = np.nonzero((key >= kth[:, None]) & np.isfinite(key))
-    kv = key[r, c]
-    order = np.lexsort((c, -kv, r))
-    r, c, kv = r[order], c[order], kv[order]
-    pos = np.arange(r.size) - np.searchsorted(r, r)
-    keep = pos < take
-    cols[r[keep], pos[keep]] = c[keep]
-    keys[r[keep], pos[keep]] = kv[keep]
-    return cols, keys
+CHUNK_COLS = 256
+
+
+def _near_order(x: np.ndarray, rows: int) -> np.ndarray:
+    """An order of the rows of ``x`` in which each run of ``rows`` lies close together:
+    halves along the direction of the largest spread, until a part is one run."""
+    waiting, done = [np.arange(len(x))], []
+    while waiting:
+        part = waiting.pop()
+        if len(part) <= rows:
+            done.append(np.sort(part))
+            continue
+        centred = x[part] - x[part].mean(axis=0)
+        axis = centred[np.argmax(np.einsum("ij,ij->i", centred, centred))]
+        for _ in range(3):
+            length = np.linalg.norm(axis)
+            if length == 0:
+                break
+            axis = centred.T @ (centred @ (axis / length))
+        half = math.ceil(len(part) / rows) // 2 * rows
+        split = np.argpartition(centred @ axis, half)
+        waiting += [part[split[half:]], part[split[:half]]]
+    return np.concatenate(done) if done else np.zeros(0, dtype="int64")
+
+
+def _products(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    return rows @ columns.T
+
+
+def _merge_best(best_keys, best_cols, rows, r, cols, keys) -> None:
+    """Put candidates (``r``: position in ``rows``) into the lists of ``rows``, which are
+    ordered by key descending, then column ascending."""
+    take = best_keys.shape[1]
+    touched = np.unique(r)
+    at = np.concatenate([np.repeat(touched, take), r])
+    cols = np.concatenate([best_cols[rows[touched]].ravel(), cols])
+    keys = np.concatenate([best_keys[rows[touched]].ravel(), keys])
+    order = np.lexsort((cols, -keys, at))
+    at, cols, keys = at[order], cols[order], keys[order]
+    place = np.arange(at.size) - np.searchsorted(at, at)
+    keep = place < take
+    best_cols[rows[at[keep]], place[keep]] = cols[keep]
+    best_keys[rows[at[keep]], place[keep]] = keys[keep]
 
 
 def _top_k_block(
@@ -120,10 +145,12 @@ def _top_k_block(
 ):
     """Best k right rows per left row: (left id, right id, score) arrays.
 
-    The product is computed in chunks of ``CHUNK_ROWS`` x ``CHUNK_COLS`` with a
-    running top-k per left row, so memory stays bounded however large the
-    blocks. Right rows are visited in ascending id order, which keeps ties in id
-    order when the running lists are merged.
+    Both sides are cut into chunks of near vectors. For a right chunk with centre ``c``
+    and radius ``r``, no product with a left row ``q`` exceeds ``q.c + |q| r``, nor what
+    the least angle between ``q`` and the chunk's vectors allows. So the row meets only
+    chunks whose bound reaches its k-th best score so far, the most promising first.
+    Single precision finds the candidates, double precision scores them. The lists are
+    those of the full product.
     """
     order = np.argsort(right_ids, kind="stable")
     right_ids = right_ids[order]
@@ -131,46 +158,85 @@ def _top_k_block(
     if cosine:
         left = left / np.linalg.norm(left, axis=1, keepdims=True)
         right = right / np.linalg.norm(right, axis=1, keepdims=True)
-    ex_i = ex_j = None
-    if excluded is not None and excluded[0].size:
-        i = _positions(left_ids, excluded[0])
-        j = _positions(right_ids, excluded[1])
-        hit = (i >= 0) & (j >= 0)
-        ex_i, ex_j = i[hit], j[hit]
-    kk = min(k, right_ids.shape[0])
-    out_rows, out_cols, out_scores = [], [], []
-    for i0 in range(0, left_ids.shape[0], CHUNK_ROWS):
-        i1 = min(left_ids.shape[0], i0 + CHUNK_ROWS)
-        rows = np.arange(i1 - i0)[:, None]
-        best_cols = np.full((i1 - i0, 0), -1, dtype="int64")
-        best_keys = np.full((i1 - i0, 0), -np.inf)
-        for j0 in range(0, right_ids.shape[0], CHUNK_COLS):
-            j1 = min(right_ids.shape[0], j0 + CHUNK_COLS)
-            key = np.round(left[i0:i1] @ right[j0:j1].T, SCORE_DECIMALS)
-            if exclude_same_id:
-                key[left_ids[i0:i1, None] == right_ids[None, j0:j1]] = -np.inf
-            if ex_i is not None:
-                sel = (ex_i >= i0) & (ex_i < i1) & (ex_j >= j0) & (ex_j < j1)
-                key[ex_i[sel] - i0, ex_j[sel] - j0] = -np.inf
-            cols, keys = _chunk_top(key, kk)
-            cols = np.where(cols >= 0, cols + j0, -1)
-            merged_keys = np.concatenate([best_keys, keys], axis=1)
-            merged_cols = np.concatenate([best_cols, cols], axis=1)
-            # Earlier chunks hold smaller ids, so a stable sort keeps id order on ties.
-            pick = np.argsort(-merged_keys, axis=1, kind="stable")[:, :kk]
-            best_keys = merged_keys[rows, pick]
-            best_cols = merged_cols[rows, pick]
-        r, c = np.nonzero(np.isfinite(best_keys))
-        cols = best_cols[r, c]
-        out_rows.append(r + i0)
-        out_cols.append(cols)
-        out_scores.append(np.einsum("ij,ij->i", left[r + i0], right[cols]))
-    if not out_rows:
+    n_left, n_right = len(left_ids), len(right_ids)
+    take = min(k, n_right)
+    best_cols = np.full((n_left, take), -1, dtype="int64")
+    best_keys = np.full((n_left, take), -np.inf)
+    if not take or not n_left:
         empty = np.zeros(0, dtype="int64")
         return empty, empty, np.zeros(0)
-    rows_all = np.concatenate(out_rows)
-    cols_all = np.concatenate(out_cols)
-    return left_ids[rows_all], right_ids[cols_all], np.concatenate(out_scores)
+
+    left_order, right_order = _near_order(left, CHUNK_ROWS), _near_order(right, CHUNK_COLS)
+    near = right[right_order]
+    starts = np.arange(0, n_right, CHUNK_COLS)
+    centres = np.add.reduceat(near, starts) / np.diff(np.r_[starts, n_right])[:, None]
+    away = np.linalg.norm(near - np.repeat(centres, np.diff(np.r_[starts, n_right]), axis=0), axis=1)
+    radii = np.maximum.reduceat(away, starts)
+    norms = np.linalg.norm(near, axis=1)
+    longest = np.maximum.reduceat(norms, starts)
+    # The widest angle between a chunk's centre and its vectors.
+    centre_norms = np.linalg.norm(centres, axis=1)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        inward = np.einsum("ij,ij->i", near, np.repeat(centres, np.diff(np.r_[starts, n_right]), axis=0))
+        inward = np.nan_to_num(inward / norms / np.repeat(centre_norms, np.diff(np.r_[starts, n_right])), nan=-1.0)
+    widths = np.arccos(np.clip(np.minimum.reduceat(inward, starts), -1, 1))
+    near32 = near.astype("float32")
+
+    # Pairs to leave out, grouped by the two chunks they fall in.
+    pairs = [(np.zeros(0, dtype="int64"),) * 2]
+    if excluded is not None and excluded[0].size:
+        pairs.append((_positions(left_ids, excluded[0]), _positions(right_ids, excluded[1])))
+    if exclude_same_id:
+        pairs.append((np.arange(n_left), _positions(right_ids, left_ids)))
+    ex_i, ex_j = (np.concatenate(side) for side in zip(*pairs))
+    hit = (ex_i >= 0) & (ex_j >= 0)
+    ex_i, ex_j = np.argsort(left_order)[ex_i[hit]], np.argsort(right_order)[ex_j[hit]]
+    ex_chunk = ex_i // CHUNK_ROWS * len(starts) + ex_j // CHUNK_COLS
+    by_chunk = np.argsort(ex_chunk, kind="stable")
+    ex_i, ex_j, ex_chunk = ex_i[by_chunk] % CHUNK_ROWS, ex_j[by_chunk] % CHUNK_COLS, ex_chunk[by_chunk]
+
+    unit = 10.0**-SCORE_DECIMALS  # scores this close may round alike
+    for i0 in range(0, n_left, CHUNK_ROWS):
+        rows = left_order[i0 : i0 + CHUNK_ROWS]
+        q = left[rows]
+        lengths = np.linalg.norm(q, axis=1)[:, None]
+        inner = q @ centres.T
+        with np.errstate(divide="ignore", invalid="ignore"):
+            angles = np.arccos(np.clip(np.nan_to_num(inner / lengths / centre_norms, nan=1.0), -1, 1))
+        caps = lengths * longest * np.maximum(np.cos(np.maximum(angles - widths - 1e-7, 0)), 0)
+        bounds = np.minimum(inner + lengths * radii, caps) + 2 * unit + 1e-12 * lengths * longest
+        q32 = q.astype("float32")
+        # More than single precision can err by in a product of these lengths.
+        doubt = (2 * unit + 1.2e-7 * (q.shape[1] + 2) * lengths * longest.max())[:, 0]
+        highest = bounds.max(axis=0)
+        for chunk in np.argsort(-highest, kind="stable"):
+            worst = best_keys[rows, -1]
+            if highest[chunk] < worst.min():
+                break
+            open_rows = np.flatnonzero(bounds[:, chunk] >= worst)
+            if not open_rows.size:
+                continue
+            j0 = chunk * CHUNK_COLS
+            product = _products(q32[open_rows], near32[j0 : j0 + CHUNK_COLS])
+            lo, hi = np.searchsorted(ex_chunk, [i0 // CHUNK_ROWS * len(starts) + chunk + d for d in (0, 1)])
+            if hi > lo:
+                place = np.full(len(rows), -1)
+                place[open_rows] = np.arange(open_rows.size)
+                at = place[ex_i[lo:hi]]
+                product[at[at >= 0], ex_j[lo:hi][at >= 0]] = -np.inf
+            least = worst[open_rows]
+            if np.isneginf(least).any() and product.shape[1] > take:
+                least = np.maximum(least, np.partition(product, -take, axis=1)[:, -take] - doubt[open_rows])
+            least = np.maximum(least - doubt[open_rows], np.finfo("float32").min).astype("float32")
+            at = np.flatnonzero(product >= least[:, None])
+            if at.size:
+                r, c = np.divmod(at, product.shape[1])
+                keys = np.round(np.einsum("ij,ij->i", q[open_rows[r]], near[j0 + c]), SCORE_DECIMALS)
+                better = keys >= worst[open_rows[r]]
+                _merge_best(best_keys, best_cols, rows[open_rows], r[better], right_order[j0 + c[better]], keys[better])
+    r, c = np.nonzero(np.isfinite(best_keys))
+    cols = best_cols[r, c]
+    return left_ids[r], right_ids[cols], np.einsum("ij,ij->i", left[r], right[cols])
 
 
 def blocked_top_k(
@@ -203,7 +269,10 @@ def blocked_top_k(
     cosine = measure == "cosine"
     n_left, n_right = size_hints or (left.count(), right.count())
     if block_rows is None:
-        lb_n, rb_n = block_counts(n_left, n_right, left.sparkSession.sparkContext.defaultParallelism)
+        row = right.select(F.size("features").alias("n")).first()
+        room = MOST_GROUP_VALUES // max(1, row["n"]) if row else 0
+        most_rows = max(MOST_GROUP_ROWS, min(MOST_SHORT_ROWS, room))
+        lb_n, rb_n = block_counts(n_left, n_right, left.sparkSession.sparkContext.defaultParallelism, most_rows)
     else:
         lb_n, rb_n = max(1, math.ceil(n_left / block_rows)), max(1, math.ceil(n_right / right_block_rows))
 

@@ -131,3 +131,22 @@ def test_chunked_kernel_equals_one_pass(monkeypatch):
     got = sim._top_k_block(lids, left, rids, right, 6, True, True, excluded)
     assert [a.tolist() for a in got[:2]] == [a.tolist() for a in want[:2]]
     assert np.allclose(got[2], want[2])
+
+
+def test_groups_of_near_vectors_need_few_products(monkeypatch):
+    rng = np.random.default_rng(3)
+    centres = rng.normal(size=(40, 16))
+    vectors = np.repeat(centres, 100, axis=0) + 0.01 * rng.normal(size=(4000, 16))
+    ids = rng.permutation(4000)
+    products = []
+    whole = sim._products
+    monkeypatch.setattr(sim, "_products", lambda a, b: products.append(len(a) * len(b)) or whole(a, b))
+    got = sim._top_k_block(ids, vectors, ids, vectors, 10, True, True, None)
+    assert sum(products) < 0.35 * 4000 * 4000
+
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    keys = np.round(unit @ unit.T, sim.SCORE_DECIMALS)
+    np.fill_diagonal(keys, -np.inf)
+    want = [ids[np.lexsort((ids, -row))[:10]].tolist() for row in keys]
+    assert got[0].tolist() == np.repeat(ids, 10).tolist()
+    assert got[1].reshape(-1, 10).tolist() == want
