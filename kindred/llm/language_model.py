@@ -180,6 +180,30 @@ def _merge_part(parts: int):
     return run
 
 
+def _read_filter(model: DataFrame, parts: int) -> CountFilter:
+    """The segments of some parts; they arrive one task's rows at a time, so that the
+    driver holds the filter once."""
+    sizes = dict(model.select("part", F.length("filter")).collect())
+    starts = np.cumsum([0, *(sizes.get(p, 8) for p in range(parts))])
+    data = np.zeros(starts[-1], np.uint8)
+    for part, segment in model.select("part", "filter").toLocalIterator():
+        data[starts[part] : starts[part + 1]] = np.frombuffer(segment, np.uint8)
+    return CountFilter(data, starts)
+
+
+def _read_words(model: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Word hashes in order, and their counts; read as the filter is."""
+    size = model.agg(F.sum("size")).first()[0] or 0
+    words, known, end = np.empty(size, np.uint64), np.empty(size, np.int64), 0
+    for held, counts, n in model.select("words", "counts", "size").toLocalIterator():
+        words[end : end + n], known[end : end + n] = np.frombuffer(held, np.uint64), np.frombuffer(counts, np.int64)
+        end += n
+    if known.max(initial=0) < 1 << 32:
+        known = known.astype(np.uint32)
+    order = np.argsort(words)
+    return words[order], known[order]
+
+
 def score_documents(
     documents: DataFrame, training: DataFrame, id_column: str = "doc_id", text_column: str = "text", portion_bytes: int = PORTION_BYTES
 ) -> DataFrame:
@@ -205,20 +229,13 @@ def score_documents(
     portions = -(-(model.agg(F.sum(F.length("filter"))).first()[0] or 0) // portion_bytes) or 1
 
     def portion(k: int) -> Broadcast:
-        rows = model.where(F.col("part") % portions == k).select("part", "filter").collect()
-        held = {r["part"]: np.frombuffer(r["filter"], np.uint8) for r in rows}
-        segments = [held.get(p, np.zeros(8, np.uint8)) for p in range(parts)]
-        return spark.sparkContext.broadcast(CountFilter(np.concatenate(segments), np.cumsum([0, *map(len, segments)])))
+        return spark.sparkContext.broadcast(_read_filter(model.where(F.col("part") % portions == k), parts))
 
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
     counts = portion(0) if portions == 1 else None
     shards, passes = -(-totals.words // SHARD_WORDS) or 1, []
     for shard in range(shards):
-        held = model.where(F.col("part") % shards == shard).select("words", "counts").collect()
-        words = np.concatenate([np.empty(0, np.uint64), *(np.frombuffer(r["words"], np.uint64) for r in held)])
-        order = np.argsort(words)
-        known = np.concatenate([np.empty(0, np.int64), *(np.frombuffer(r["counts"], np.int64) for r in held)])[order]
-        table = spark.sparkContext.broadcast((words[order], known.astype(np.uint32) if known.max(initial=0) < 1 << 32 else known))
+        table = spark.sparkContext.broadcast(_read_words(model.where(F.col("part") % shards == shard)))
         passes.append(_score_pass(texts, table, counts if shard == 0 else None, totals, parts, shards, shard))
     scored = passes[0]
     for more in passes[1:]:

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from kindred.llm import bit_sliced_search, graph_search, language_id, quality
+from kindred.llm import bit_sliced_search, graph_search, language_id, language_model, quality
 from kindred.llm.blocks import usable_vectors
 
 
@@ -138,3 +138,12 @@ def test_blocks_meet_in_every_partition(spark, monkeypatch):
         test_graph_finds_most_neighbours(spark)
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_model_tables_are_not_collected_in_one_piece(spark, monkeypatch):
+    documents = spark.createDataFrame([(i, f"one two {i}") for i in range(20)], "doc_id long, text string")
+    collected = []
+    whole = type(documents).collect
+    monkeypatch.setattr(type(documents), "collect", lambda df: collected.extend(df.columns) or whole(df))
+    language_model.score_documents(documents, documents)
+    assert collected and not {"filter", "words", "counts"} & set(collected)
