@@ -99,12 +99,11 @@ def pivot_events(counts: DataFrame) -> DataFrame:
     """
     return (
         counts.groupBy("clientId", "sku")
-        .pivot("eventType", list(TRACKED_EVENT_TYPES))
-        .agg(F.sum("count"))
-        .select(
-            "clientId",
-            "sku",
-            *[F.col(t).cast("bigint").alias(t) for t in TRACKED_EVENT_TYPES],
+        .agg(
+            *[
+                F.sum(F.when(F.col("eventType") == F.lit(t), F.col("count"))).cast("bigint").alias(t)
+                for t in TRACKED_EVENT_TYPES
+            ]
         )
     )
 

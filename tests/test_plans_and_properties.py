@@ -21,6 +21,11 @@ def test_event_matching_uses_equi_joins_and_pushes_filters(spark, sf001):
     assert "PushedFilters: [In(eventType" in plan
 
 
+def test_counts_turn_into_wide_rows_in_one_aggregation(spark):
+    counts = spark.createDataFrame([("c", "pageview", "s", 1)], "clientId string, eventType string, sku string, count bigint")
+    assert _plan(inter.pivot_events(counts)).count("HashAggregate(") == 2  # within tasks, then across them
+
+
 def test_large_id_tables_are_numbered_per_bucket(spark):
     df = spark.range(0, 5000).selectExpr("id * 3 AS seq")
     plan = _plan(ids.dense_ids(df, "seq", "id", rows_per_bucket=1000))
