@@ -33,7 +33,9 @@ from kindred.llm.words import hash_words, mix, split_words, text_slices
 from kindred.workspace import materialize
 
 PART_CHARACTERS = 16_000_000
-COUNT_BYTES = 24 << 20
+# Text that a task works on at a time; its arrays take many times as much.
+COUNT_BYTES = 8 << 20
+SCORE_BYTES = 2 << 20
 PROBES = 6
 LEVEL = 2**0.5
 PORTION_BYTES = 512 << 20
@@ -256,7 +258,7 @@ def score_documents(
 def _score_pass(texts: DataFrame, table, counts, totals: Totals, parts: int, shards: int, shard: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, known = table.value
-        for part in text_slices(batches, 1):
+        for part in text_slices(batches, 1, SCORE_BYTES):
             tokens, starts = token_hashes(part.column(1))
             distinct, at = np.unique(tokens, return_inverse=True)
             own = (distinct % np.uint64(parts)).astype(np.int64) % shards == shard
@@ -276,7 +278,7 @@ def _level_pass(texts: DataFrame, counts: Broadcast, parts: int) -> DataFrame:
     token, then one for every pair."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, 1):
+        for part in text_slices(batches, 1, SCORE_BYTES):
             tokens, starts = token_hashes(part.column(1))
             distinct, at = np.unique(tokens, return_inverse=True)
             words = counts.value.levels(filter_key(distinct, 1, parts))[at].astype(np.uint8)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -147,3 +150,18 @@ def test_model_tables_are_not_collected_in_one_piece(spark, monkeypatch):
     monkeypatch.setattr(type(documents), "collect", lambda df: collected.extend(df.columns) or whole(df))
     language_model.score_documents(documents, documents)
     assert collected and not {"filter", "words", "counts"} & set(collected)
+
+
+def test_scoring_works_on_little_text_at_a_time(spark, monkeypatch):
+    documents = spark.createDataFrame([(1, "one two three")], "doc_id long, text string")
+    passes = []
+    whole = type(documents).mapInArrow
+    monkeypatch.setattr(type(documents), "mapInArrow", lambda df, run, schema: passes.append(run) or whole(df, run, schema))
+    language_model.score_documents(documents, documents)
+    texts = ["one two three " * 5000] * 100  # 7 MB
+    batch = pa.RecordBatch.from_arrays([pa.array(range(100)), pa.array(texts), pa.array(range(100))], names=["id", "text", "text_key"])
+    tracemalloc.start()
+    scored = sum(part.num_rows for part in passes[-1](iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert scored == 100 and peak < 80e6, peak
