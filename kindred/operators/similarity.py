@@ -8,11 +8,10 @@ so the exact operator is a blocked matrix product:
    whatever the key distribution;
 2. every query block meets every candidate block in one group keyed by the block
    pair; a side is replicated once per block of the other side, never per row;
-3. each group compares its two matrices with NumPy in an Arrow-batched
-   ``cogroup(...).applyInPandas``, chunk by chunk with a running top-k, so a
-   group's memory stays bounded and it emits only ``k`` rows per query. Chunks hold
-   vectors near each other; one that no query of a chunk can find a better
-   candidate in, by its centre and radius, is left out;
+3. each group compares its two matrices with NumPy in a ``cogroup(...).applyInArrow``,
+   chunk by chunk with a running top-k, so a group's memory stays bounded and it emits
+   only ``k`` rows per query. Chunks hold vectors near each other; a query skips those
+   that, by their centre and radius, hold no better candidate for it;
 4. a window per query id merges the per-group winners (``k`` per candidate
    block) into the final ranks; Spark runs it as a group-limited window.
 
@@ -31,7 +30,8 @@ import math
 import sys
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -49,6 +49,7 @@ MOST_GROUP_ROWS = 131_072
 MOST_GROUP_VALUES = 8_388_608
 MOST_SHORT_ROWS = 524_288
 MIN_BLOCK_ROWS = 256
+PARTITIONS_PER_GROUP = 4
 SCORE_DECIMALS = 9
 
 
@@ -77,6 +78,12 @@ def _block_of(id_col: Column, blocks: int) -> Column:
     return F.pmod(F.xxhash64(id_col), F.lit(blocks)).cast("int")
 
 
+def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+    """Vectors of one length as the rows of a matrix, without a Python object for each."""
+    values = [chunk.flatten().to_numpy(zero_copy_only=False) for chunk in vectors.chunks]
+    return np.concatenate(values).reshape(len(vectors), -1)
+
+
 def _positions(ids: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """Row position of each wanted id in ``ids`` (unique), or -1."""
     order = np.argsort(ids, kind="stable")
@@ -87,8 +94,14 @@ def _positions(ids: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(found, order[at_clipped], -1)
 
 
-CHUNK_ROWS = 512
-CHUNK_COLS = 256
+CHUNK_ROWS = 4096
+CHUNK_COLS = 128
+# Bounds take this many chunks of right rows at most, so that they stay small.
+MOST_CHUNKS = 2048
+# Chunks are met in rounds, the most promising first: those whose bound lies within this
+# share of the way from a row's highest bound down to its k-th best score so far.
+ROUNDS = (0.0, 0.05, 0.1, 0.2, 0.3, 0.45, 0.65, 1.0)
+MOST_WAITING = 65_536
 # Longer vectors are all about as far from each other, so looking for near ones is in vain.
 MOST_NEAR_VALUES = 64
 
@@ -150,12 +163,11 @@ def _top_k_block(
 ):
     """Best k right rows per left row: (left id, right id, score) arrays.
 
-    Both sides are cut into chunks of near vectors. For a right chunk with centre ``c``
-    and radius ``r``, no product with a left row ``q`` exceeds ``q.c + |q| r``, nor what
-    the least angle between ``q`` and the chunk's vectors allows. So the row meets only
-    chunks whose bound reaches its k-th best score so far, the most promising first.
-    Single precision finds the candidates, double precision scores them. The lists are
-    those of the full product.
+    Right rows are cut into chunks of near vectors. For a chunk with centre ``c`` and
+    radius ``r``, no product with a left row ``q`` exceeds ``q.c + |q| r``. So a row meets
+    only chunks whose bound reaches its k-th best score so far, the most promising first;
+    all rows that a chunk may serve meet it at once. Single precision finds the candidates,
+    double precision scores them. The lists are those of the full product.
     """
     order = np.argsort(right_ids, kind="stable")
     right_ids = right_ids[order]
@@ -171,21 +183,15 @@ def _top_k_block(
         empty = np.zeros(0, dtype="int64")
         return empty, empty, np.zeros(0)
 
-    left_order, right_order = _near_order(left, CHUNK_ROWS), _near_order(right, CHUNK_COLS)
+    width = max(CHUNK_COLS, math.ceil(n_right / MOST_CHUNKS))
+    left_order, right_order = _near_order(left, CHUNK_ROWS), _near_order(right, width)
     near = right[right_order]
-    starts = np.arange(0, n_right, CHUNK_COLS)
-    centres = np.add.reduceat(near, starts) / np.diff(np.r_[starts, n_right])[:, None]
-    away = np.linalg.norm(near - np.repeat(centres, np.diff(np.r_[starts, n_right]), axis=0), axis=1)
-    radii = np.maximum.reduceat(away, starts)
-    norms = np.linalg.norm(near, axis=1)
-    longest = np.maximum.reduceat(norms, starts)
-    # The widest angle between a chunk's centre and its vectors.
-    centre_norms = np.linalg.norm(centres, axis=1)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        inward = np.einsum("ij,ij->i", near, np.repeat(centres, np.diff(np.r_[starts, n_right]), axis=0))
-        inward = np.nan_to_num(inward / norms / np.repeat(centre_norms, np.diff(np.r_[starts, n_right])), nan=-1.0)
-    widths = np.arccos(np.clip(np.minimum.reduceat(inward, starts), -1, 1))
-    near32 = near.astype("float32")
+    starts = np.arange(0, n_right, width)
+    sizes = np.diff(np.r_[starts, n_right])
+    centres = np.add.reduceat(near, starts) / sizes[:, None]
+    radii = np.maximum.reduceat(np.linalg.norm(near - np.repeat(centres, sizes, axis=0), axis=1), starts)
+    longest = np.maximum.reduceat(np.linalg.norm(near, axis=1), starts)
+    near32, centres32 = near.astype("float32"), centres.astype("float32")
 
     # Pairs to leave out, grouped by the two chunks they fall in.
     pairs = [(np.zeros(0, dtype="int64"),) * 2]
@@ -196,49 +202,68 @@ def _top_k_block(
     ex_i, ex_j = (np.concatenate(side) for side in zip(*pairs))
     hit = (ex_i >= 0) & (ex_j >= 0)
     ex_i, ex_j = np.argsort(left_order)[ex_i[hit]], np.argsort(right_order)[ex_j[hit]]
-    ex_chunk = ex_i // CHUNK_ROWS * len(starts) + ex_j // CHUNK_COLS
+    ex_chunk = ex_i // CHUNK_ROWS * len(starts) + ex_j // width
     by_chunk = np.argsort(ex_chunk, kind="stable")
-    ex_i, ex_j, ex_chunk = ex_i[by_chunk] % CHUNK_ROWS, ex_j[by_chunk] % CHUNK_COLS, ex_chunk[by_chunk]
+    ex_i, ex_j, ex_chunk = ex_i[by_chunk] % CHUNK_ROWS, ex_j[by_chunk] % width, ex_chunk[by_chunk]
 
     unit = 10.0**-SCORE_DECIMALS  # scores this close may round alike
     for i0 in range(0, n_left, CHUNK_ROWS):
         rows = left_order[i0 : i0 + CHUNK_ROWS]
         q = left[rows]
-        lengths = np.linalg.norm(q, axis=1)[:, None]
-        inner = q @ centres.T
-        with np.errstate(divide="ignore", invalid="ignore"):
-            angles = np.arccos(np.clip(np.nan_to_num(inner / lengths / centre_norms, nan=1.0), -1, 1))
-        caps = lengths * longest * np.maximum(np.cos(np.maximum(angles - widths - 1e-7, 0)), 0)
-        bounds = np.minimum(inner + lengths * radii, caps) + 2 * unit + 1e-12 * lengths * longest
-        q32 = q.astype("float32")
+        q32, lengths = q.astype("float32"), np.linalg.norm(q, axis=1)
         # More than single precision can err by in a product of these lengths.
-        doubt = (2 * unit + 1.2e-7 * (q.shape[1] + 2) * lengths * longest.max())[:, 0]
-        highest = bounds.max(axis=0)
-        for chunk in np.argsort(-highest, kind="stable"):
-            worst = best_keys[rows, -1]
-            if highest[chunk] < worst.min():
-                break
-            open_rows = np.flatnonzero(bounds[:, chunk] >= worst)
-            if not open_rows.size:
-                continue
-            j0 = chunk * CHUNK_COLS
-            product = _products(q32[open_rows], near32[j0 : j0 + CHUNK_COLS])
-            lo, hi = np.searchsorted(ex_chunk, [i0 // CHUNK_ROWS * len(starts) + chunk + d for d in (0, 1)])
-            if hi > lo:
-                place = np.full(len(rows), -1)
-                place[open_rows] = np.arange(open_rows.size)
-                at = place[ex_i[lo:hi]]
-                product[at[at >= 0], ex_j[lo:hi][at >= 0]] = -np.inf
-            least = worst[open_rows]
-            if np.isneginf(least).any() and product.shape[1] > take:
-                least = np.maximum(least, np.partition(product, -take, axis=1)[:, -take] - doubt[open_rows])
-            least = np.maximum(least - doubt[open_rows], np.finfo("float32").min).astype("float32")
-            at = np.flatnonzero(product >= least[:, None])
-            if at.size:
-                r, c = np.divmod(at, product.shape[1])
-                keys = np.round(np.einsum("ij,ij->i", q[open_rows[r]], near[j0 + c]), SCORE_DECIMALS)
-                better = keys >= worst[open_rows[r]]
-                _merge_best(best_keys, best_cols, rows[open_rows], r[better], right_order[j0 + c[better]], keys[better])
+        doubt = 2 * unit + 1.2e-7 * (q.shape[1] + 2) * lengths * longest.max()
+        bounds = _products(centres32, q32)
+        bounds += np.outer(radii.astype("float32"), lengths.astype("float32"))
+        bounds += (2 * doubt).astype("float32")
+        highest, of_chunks = bounds.max(axis=0), bounds.max(axis=1)
+        ex_from = np.searchsorted(ex_chunk, i0 // CHUNK_ROWS * len(starts) + np.arange(len(starts) + 1))
+        least = np.full(len(rows), -np.inf, dtype="float32")
+        waiting = []
+
+        def settle():
+            """Score the waiting candidates and raise what later ones must reach."""
+            if waiting:
+                r, c = (np.concatenate(side) for side in zip(*waiting))
+                waiting.clear()
+                keys = np.round(np.einsum("ij,ij->i", q[r], near[c]), SCORE_DECIMALS)
+                cols, worst = right_order[c], best_keys[rows[r], -1]
+                better = (keys > worst) | ((keys == worst) & (cols < best_cols[rows[r], -1])) | np.isneginf(worst)
+                if better.any():
+                    _merge_best(best_keys, best_cols, rows, r[better], cols[better], keys[better])
+            np.maximum(least, best_keys[rows, -1] - doubt, out=least, casting="same_kind")
+
+        met = np.full(len(rows), np.inf, dtype="float32")
+        for share in ROUNDS:
+            level = np.minimum(met, highest - share * (highest - least) if share else highest)
+            n_waiting = 0
+            for chunk in np.flatnonzero(of_chunks >= level.min()):
+                bound = bounds[chunk]
+                open_rows = np.flatnonzero((bound >= np.maximum(level, least)) & (bound < met))
+                if not open_rows.size:
+                    continue
+                j0 = chunk * width
+                product = _products(q32[open_rows], near32[j0 : j0 + width])
+                lo, hi = ex_from[chunk], ex_from[chunk + 1]
+                if hi > lo:
+                    place = np.full(len(rows), -1)
+                    place[open_rows] = np.arange(open_rows.size)
+                    at = place[ex_i[lo:hi]]
+                    product[at[at >= 0], ex_j[lo:hi][at >= 0]] = -np.inf
+                floor = least[open_rows]
+                if product.shape[1] > take and np.isneginf(floor).any():
+                    floor = np.maximum(floor, np.partition(product, -take, axis=1)[:, -take] - 2 * doubt[open_rows]).astype("float32")
+                    least[open_rows] = floor
+                at = np.flatnonzero(product >= np.maximum(floor, np.finfo("float32").min)[:, None])
+                if at.size:
+                    r, c = np.divmod(at, product.shape[1])
+                    waiting.append((open_rows[r], j0 + c))
+                    n_waiting += at.size
+                    if n_waiting > MOST_WAITING:
+                        settle()
+                        n_waiting = 0
+            settle()
+            met = level
     r, c = np.nonzero(np.isfinite(best_keys))
     cols = best_cols[r, c]
     return left_ids[r], right_ids[cols], np.einsum("ij,ij->i", left[r], right[cols])
@@ -313,6 +338,10 @@ def blocked_top_k(
         F.explode(F.sequence(F.lit(0), F.lit(lb_n - 1))).alias("lb"), "rb", "rid", "rf"
     )
 
+    # A partition of its own for most groups: Spark would join partitions by their bytes,
+    # but what a group costs is its number of pairs.
+    parts = PARTITIONS_PER_GROUP * lb_n * rb_n
+    left_rows, right_rows = (rows.repartition(parts, "lb", "rb") for rows in (left_rows, right_rows))
     per_block = cogroup_top_k(left_rows, right_rows, ["lb", "rb"], k, cosine, exclude_same_id)
     return merge_ranks(per_block, k, left_id, out_right_id, rank_col)
 
@@ -341,32 +370,27 @@ def cogroup_top_k(
     vector). ``right_rows``: group columns, ``rid``, ``rf``.
     """
 
-    def score_block(lpdf: pd.DataFrame, rpdf: pd.DataFrame) -> pd.DataFrame:
-        vec = lpdf[lpdf["xid"].isna()]
-        if vec.empty or rpdf.empty:
-            return pd.DataFrame({"lid": [], "rid": [], "score": []}).astype(
-                {"lid": "int64", "rid": "int64", "score": "float64"}
+    def score_block(left: pa.Table, right: pa.Table) -> pa.Table:
+        named = pc.is_valid(left["xid"])
+        vectors, excluded = left.filter(pc.invert(named)), left.filter(named).select(["lid", "xid"])
+        found = [np.zeros(0, dtype="int64"), np.zeros(0, dtype="int64"), np.zeros(0)]
+        if vectors.num_rows and right.num_rows:
+            found = _top_k_block(
+                vectors["lid"].to_numpy(),
+                _matrix(vectors["lf"]),
+                right["rid"].to_numpy(),
+                _matrix(right["rf"]),
+                k,
+                cosine,
+                exclude_same_id,
+                (excluded["lid"].to_numpy(), excluded["xid"].to_numpy()),
             )
-        excluded = None
-        ex = lpdf[lpdf["xid"].notna()]
-        if not ex.empty:
-            excluded = (ex["lid"].to_numpy(dtype="int64"), ex["xid"].to_numpy(dtype="int64"))
-        a, b, s = _top_k_block(
-            vec["lid"].to_numpy(dtype="int64"),
-            np.stack(vec["lf"].to_numpy()).astype("float64"),
-            rpdf["rid"].to_numpy(dtype="int64"),
-            np.stack(rpdf["rf"].to_numpy()).astype("float64"),
-            k,
-            cosine,
-            exclude_same_id,
-            excluded,
-        )
-        return pd.DataFrame({"lid": a, "rid": b, "score": s})
+        return pa.table(dict(zip(["lid", "rid", "score"], found)))
 
     return (
         left_rows.groupBy(*group_cols)
         .cogroup(right_rows.groupBy(*group_cols))
-        .applyInPandas(score_block, CANDIDATE_SCHEMA)
+        .applyInArrow(score_block, CANDIDATE_SCHEMA)
     )
 
 

@@ -150,3 +150,24 @@ def test_groups_of_near_vectors_need_few_products(monkeypatch):
     want = [ids[np.lexsort((ids, -row))[:10]].tolist() for row in keys]
     assert got[0].tolist() == np.repeat(ids, 10).tolist()
     assert got[1].reshape(-1, 10).tolist() == want
+
+
+def test_a_visitor_meets_only_chunks_that_may_hold_a_better_product(monkeypatch):
+    rng = np.random.default_rng(5)
+    visitors, products = rng.normal(size=(2000, 8)), rng.normal(size=(20000, 8))
+    met = []
+    whole = sim._products
+    monkeypatch.setattr(sim, "_products", lambda a, b: met.append(len(a) * len(b)) or whole(a, b))
+    got = sim._top_k_block(np.arange(2000), visitors, np.arange(20000), products, 5, False, False, None)
+    assert sum(met) < 0.55 * 2000 * 20000
+    keys = np.round(visitors @ products.T, sim.SCORE_DECIMALS)
+    want = np.argsort(-keys, axis=1, kind="stable")[:, :5]
+    assert got[1].reshape(-1, 5).tolist() == want.tolist()
+
+
+def test_many_equal_vectors_keep_the_smallest_ids():
+    ids = np.random.default_rng(1).permutation(3000)
+    same = np.ones((3000, 4))
+    got = sim._top_k_block(ids, same, ids, same, 3, True, True, None)
+    want = [[i for i in range(4) if i != own][:3] for own in ids]
+    assert got[1].reshape(-1, 3).tolist() == want
