@@ -37,6 +37,7 @@ PART_CHARACTERS = 16_000_000
 COUNT_BYTES = 8 << 20
 SCORE_BYTES = 2 << 20
 PROBES = 6
+PROBE_STEP = np.uint64(0x9E3779B97F4A7C15)
 LEVEL = 2**0.5
 PORTION_BYTES = 512 << 20
 SHARD_WORDS = 8_000_000
@@ -72,9 +73,14 @@ def count_at(levels: np.ndarray) -> np.ndarray:
     return np.where(levels > 0, LEVEL ** (levels - 1.0), 0.0)
 
 
-def _bits(hashes: np.ndarray, level: int, probe: int, size: np.ndarray | int) -> np.ndarray:
-    seed = np.uint64((level * PROBES + probe + 1) * 0x9E3779B97F4A7C15 % (1 << 64))
-    return (mix(hashes + seed) % np.asarray(size, np.uint64)).astype(np.int64)
+def _before_level(hashes: np.ndarray, level: np.ndarray | int) -> np.ndarray:
+    """Where the probes of a level start: each is ``PROBE_STEP`` after the one before it,
+    and those of the next level follow."""
+    return hashes + np.atleast_1d(level * PROBES).astype(np.uint64) * PROBE_STEP
+
+
+def _bits(probes: np.ndarray, size: np.ndarray | np.uint64) -> np.ndarray:
+    return (mix(probes) % size).astype(np.int64)
 
 
 def build_segment(hashes: np.ndarray, levels: np.ndarray) -> np.ndarray:
@@ -82,9 +88,10 @@ def build_segment(hashes: np.ndarray, levels: np.ndarray) -> np.ndarray:
     size = max(64, int(levels.sum() * PROBES / np.log(2)))
     bits = np.zeros(size + -size % 8, bool)
     for level in range(1, int(levels.max(initial=0)) + 1):
-        held = hashes[levels >= level]
-        for probe in range(PROBES):
-            bits[_bits(held, level, probe, len(bits))] = True
+        probes = _before_level(hashes[levels >= level], level)
+        for _ in range(PROBES):
+            probes += PROBE_STEP
+            bits[_bits(probes, np.uint64(len(bits)))] = True
     return np.packbits(bits, bitorder="little")
 
 
@@ -94,18 +101,20 @@ class CountFilter(NamedTuple):
     data: np.ndarray
     starts: np.ndarray
 
-    def levels(self, hashes: np.ndarray) -> np.ndarray:
-        """The level of each n-gram: probe until a level is missing."""
-        out = np.zeros(len(hashes), np.int64)
+    def levels(self, hashes: np.ndarray, held: np.ndarray | int = 0) -> np.ndarray:
+        """The level of each n-gram: probe until a level is missing. The filter never
+        lacks a level that was stored, so those up to ``held`` need no probe."""
+        out = np.zeros(len(hashes), np.int64) + held
         part = (hashes % np.uint64(len(self.starts) - 1)).astype(np.int64)
-        left, level = np.arange(len(hashes)), 1
+        start, size = self.starts[part], (8 * np.diff(self.starts)).astype(np.uint64)[part]
+        left, probes = np.arange(len(hashes)), _before_level(hashes, out + 1)
         while len(left):
-            for probe in range(PROBES):
-                p = part[left]
-                bit = _bits(hashes[left], level, probe, 8 * (self.starts[p + 1] - self.starts[p]))
-                left = left[self.data[self.starts[p] + (bit >> 3)] >> (bit & 7).astype(np.uint8) & 1 == 1]
-            out[left] = level
-            level += 1
+            for _ in range(PROBES):
+                probes += PROBE_STEP
+                bit = _bits(probes, size)
+                found = self.data[start + (bit >> 3)] >> (bit & 7).astype(np.uint8) & 1 == 1
+                left, probes, start, size = left[found], probes[found], start[found], size[found]
+            out[left] += 1
         return out
 
 
@@ -265,7 +274,7 @@ def _score_pass(texts: DataFrame, table, counts, totals: Totals, parts: int, sha
             place = np.minimum(np.searchsorted(words, distinct), max(0, len(words) - 1))
             held = np.where(words[place] == distinct, known[place], 0) if len(words) else np.zeros(len(distinct))
             base = np.where(own, np.log10((held + 0.5) / (totals.tokens + 0.5 * (totals.words + 1))), 0.0)
-            score = token_scores(*token_levels(tokens, distinct, at, counts.value, parts), totals) if counts and totals.tokens else np.zeros(len(tokens))
+            score = token_scores(*token_levels(tokens, distinct, at, held, counts.value, parts), totals) if counts and totals.tokens else np.zeros(len(tokens))
             columns = [np.diff(starts) * (shard == 0), *(np.add.reduceat(x, starts[:-1]) for x in ((held > 0)[at].astype(np.int64), base[at] * (totals.tokens > 0), score))]
             yield pa.RecordBatch.from_arrays([part.column(0), part.column(2), *map(pa.array, columns)], names=["id", "text_key", "n_tokens", "n_known", "base_score", "score"])
 
@@ -282,7 +291,8 @@ def _level_pass(texts: DataFrame, counts: Broadcast, parts: int) -> DataFrame:
             tokens, starts = token_hashes(part.column(1))
             distinct, at = np.unique(tokens, return_inverse=True)
             words = counts.value.levels(filter_key(distinct, 1, parts))[at].astype(np.uint8)
-            pairs = counts.value.levels(filter_key(pair_hashes(tokens), 2, parts)).astype(np.uint8)
+            different, same = np.unique(pair_hashes(tokens), return_inverse=True)
+            pairs = counts.value.levels(filter_key(different, 2, parts))[same].astype(np.uint8)
             levels = [words[a:b].tobytes() + pairs[a:b].tobytes() for a, b in zip(starts[:-1], starts[1:])]
             yield pa.RecordBatch.from_arrays([part.column(0), part.column(2), pa.array(levels, pa.binary())], names=["id", "text_key", "levels"])
 
@@ -307,13 +317,18 @@ def _score_levels(levels: DataFrame, totals: Totals) -> DataFrame:
     return rows.mapInArrow(run, "id long, text_key long, n_tokens long, n_known long, base_score double, score double")
 
 
-def token_levels(tokens: np.ndarray, distinct: np.ndarray, at: np.ndarray, counts: CountFilter, parts: int) -> tuple[np.ndarray, np.ndarray]:
-    """The levels of each token and of its pair with the one before it. Pairs with an
-    unknown word are not looked up."""
-    words = counts.levels(filter_key(distinct, 1, parts))[at]
+def token_levels(
+    tokens: np.ndarray, distinct: np.ndarray, at: np.ndarray, known: np.ndarray, counts: CountFilter, parts: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The levels of each token and of its pair with the one before it. ``known`` has the
+    exact counts of the ``distinct`` tokens, or 0. Pairs with an unknown word are not looked
+    up, repeated ones only once."""
+    stored = np.where(known > 0, level_of(np.maximum(known, 1)), 0)
+    words = counts.levels(filter_key(distinct, 1, parts), stored)[at]
     pairs = np.zeros(len(tokens), np.int64)
     likely = np.flatnonzero((np.roll(words, 1) > 0) & (words > 0))
-    pairs[likely] = counts.levels(filter_key(pair_hashes(tokens)[likely], 2, parts))
+    different, same = np.unique(pair_hashes(tokens)[likely], return_inverse=True)
+    pairs[likely] = counts.levels(filter_key(different, 2, parts))[same]
     return words, pairs
 
 

@@ -272,6 +272,25 @@ def test_count_filter_gives_back_levels():
     assert (found[:10_000] >= levels).all() and (found[:10_000] != levels).mean() < 0.05 and (found[10_000:] > 0).mean() < 0.05
 
 
+def test_repeated_words_and_pairs_are_looked_up_once(monkeypatch):
+    import numpy as np
+
+    tokens = np.tile(np.arange(1, 41, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15), 500)
+    distinct, at, known = np.unique(tokens, return_inverse=True, return_counts=True)
+    pairs, pair_counts = np.unique(language_model.pair_hashes(tokens), return_counts=True)
+    keys = np.concatenate([language_model.filter_key(distinct, 1, 1), language_model.filter_key(pairs, 2, 1)])
+    data = language_model.build_segment(keys, language_model.level_of(np.concatenate([known, pair_counts])))
+    counts = language_model.CountFilter(data, np.array([0, len(data)]))
+    expected = counts.levels(language_model.filter_key(tokens, 1, 1)), counts.levels(language_model.filter_key(language_model.pair_hashes(tokens), 2, 1))
+    probed, bits = [], language_model._bits
+    monkeypatch.setattr(language_model, "_bits", lambda probes, size: probed.append(len(probes)) or bits(probes, size))
+    for exact in (known, np.zeros(len(known))):  # with and without exact counts
+        probed.clear()
+        found = language_model.token_levels(tokens, distinct, at, exact, counts, 1)
+        assert all((a == b).all() for a, b in zip(found, expected))
+        assert max(probed) == len(pairs) and sum(probed) < len(tokens)
+
+
 def test_words_of_slices():
     import pyarrow as pa
 
