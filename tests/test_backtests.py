@@ -30,6 +30,27 @@ def test_job_matches_sql(spark, request, job, statement, tables):
     assert_same(job(spark, folder), duck(folder), statement)
 
 
+def test_published_runs_for_visitors_with_few_or_many_products(spark, monkeypatch):
+    """Made-up rows: null keys, repeated pairs, a busy visitor, visitors on one side only."""
+    rng = random.Random(3)
+    rows = [(f"v{rng.randint(0, 25)}", f"p{rng.randint(0, 12)}", rng.randint(0, 4), rng.random() < 0.6) for _ in range(300)]
+    rows += [("busy", f"p{i % 13}", 3, i % 2 == 0) for i in range(40)] + [("new", "p1", 3, False), ("old", "p1", 3, True)]
+    rows += [(None, f"p{i}", 3, i % 2 == 0) for i in range(8)] + [("v1", None, 3, True), ("v1", None, 3, False)]
+    lists = [(i, f"r{i % 3}", f"p{i // 3 % 13}", [rng.choice([*(f"p{j}" for j in range(13)), None]) for _ in range(i % 6)]) for i in range(60)]
+    last = {(run, sku): {x for x in related if x} for _, run, sku, related in lists}
+    liked = [(c, s, train) for c, s, rating, train in rows if rating > 0 and c]
+    learned = {(c, s) for c, s, train in liked if train}
+    tested = [(c, s) for c, s, train in liked if not train and c in {c for c, _ in learned}]
+    hits = {run: len({(c, s) for c, s in tested if any(s in last.get((run, t), ()) for b, t in learned if b == c)}) for run, _ in last}
+    split = spark.createDataFrame(rows, "clientId string, sku string, rating int, train boolean")
+    published = spark.createDataFrame(lists, "list_id long, run_id string, sku string, related_skus array<string>")
+    for few in (0, 3, 1_000):
+        monkeypatch.setattr(ops, "FEW_PRODUCTS", few)
+        found = {r["run_id"]: (r["pairs"], r["hits"]) for r in ops.compare_runs(published, split).collect()}
+        assert found == {run: (len(tested), n) for run, n in hits.items()}
+    assert ops.compare_runs(published, split.limit(0)).where("pairs = 0 and hits = 0 and hit_rate is null").count() == 3
+
+
 @pytest.mark.parametrize("tables,busy_visitor", [("sf001", 500), ("sf001", 20), ("sf0001", 3), ("odd", 500), ("odd", 1), ("odd", 0)])
 def test_co_liked_products_match_sql(spark, request, tables, busy_visitor):
     """Whether visitors count as busy or not."""
