@@ -42,7 +42,7 @@ def sum_of_products(table: DataFrame, rows: Callable[[pd.DataFrame], np.ndarray]
 
 def _terms(rows: pd.DataFrame, alpha: float) -> tuple[np.ndarray, np.ndarray]:
     """What a visitor's products add to both sides of the equation."""
-    vectors, confidence = np.stack(rows["features"]), alpha * rows["rating"].to_numpy(np.float64)
+    vectors, confidence = np.stack(rows["features"], dtype=np.float64), alpha * rows["rating"].to_numpy(np.float64)
     return (vectors.T * (confidence - 1)) @ vectors, vectors.T @ confidence
 
 
@@ -54,7 +54,8 @@ def visitor_factors(
 
     Visitors are solved in blocks of about ``rows_per_block`` products. One with more
     products than that is dealt over several tasks, which send sums of factors x
-    factors instead of vectors.
+    factors instead of vectors. There is less than one such visitor per block, so their
+    ids go to all tasks, and vectors travel once, as they are stored.
     """
     vectors = item_factors.select(F.col("features").cast("array<double>").alias("features"))
     shared = sum_of_products(vectors, lambda batch: np.stack(batch["features"]))
@@ -62,12 +63,13 @@ def visitor_factors(
     if shared is None:
         return pairs.sparkSession.createDataFrame([], schema)
     shared = shared + regularization * np.eye(len(shared))
-    items = nonzero_items(item_factors).select("sku", F.col("features").cast("array<double>").alias("features"))
+    items = nonzero_items(item_factors).select("sku", "features")
     liked = pairs.where("rating > 0").join(items, "sku").select("clientId", "rating", "features")
     liked = materialize(liked)
     sizes = liked.groupBy("clientId").agg(F.count("*").alias("products"))
     blocks = max(1, -(-liked.count() // rows_per_block))
     large = sizes.where(F.col("products") > rows_per_block).select("clientId", F.ceil(F.col("products") / rows_per_block).alias("parts"))
+    large = F.broadcast(large)
 
     def solve(rows: pd.DataFrame) -> pd.DataFrame:
         found = []

@@ -144,3 +144,16 @@ def test_blocks_copy_few_vectors():
     assert 15_700_000 / left + 4_750_000 / right <= 131_072 and left * right >= 8_000
     assert 15_700_000 * right + 4_750_000 * left < 2.4e9  # 8,192 visitors a block: 9.7e9
     assert block_counts(0, 0, 8) == (1, 1) and block_counts(100, 5, 8) == (1, 1)
+
+
+def test_vectors_of_new_visitors_travel_once(spark, sf0001):
+    """Also if no table is small enough to be sent whole without being told to."""
+    t = Tables(spark, sf0001)
+    pairs = preparation.rate_interactions(spark, sf0001).select("clientId", "sku", "rating")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = new_visitors.visitor_factors(pairs, t.item_factors())._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
